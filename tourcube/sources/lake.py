@@ -35,20 +35,27 @@ def write_year_partitioned(df: DataFrame, path: str, partition: str = "year") ->
     return int(observation.get["rows"])
 
 
-def read_lake_dataset(spark: SparkSession, prefix: str, order: list[str] | None = None) -> DataFrame:
+def read_lake_dataset(spark: SparkSession, prefix: str) -> DataFrame:
     """Every ``*.parquet`` file under ``prefix``, with partition columns restored from directory names.
 
     Fails with :class:`EmptyPrefixError` naming the prefix when it holds no
-    Parquet file, instead of returning no rows. ``order`` puts the columns in
-    a given order (partition columns otherwise come last).
+    Parquet file, instead of returning no rows. The partition column ``year``
+    is put back in its cleaned position, before ``quarter``.
     """
     try:
         df = spark.read.option("pathGlobFilter", "*.parquet").parquet(prefix)
     except AnalysisException as err:
         raise EmptyPrefixError(f"no Parquet file under {prefix!r}") from err
-    if order is not None:
-        df = df.select(*order)
-    return df
+    return df.select(*cleaned_order(df.columns))
+
+
+def cleaned_order(columns: list[str], partition: str = "year", before: str = "quarter") -> list[str]:
+    """Column order of cleaned rows: the partition column moved back in front of ``before``."""
+    if partition not in columns or before not in columns:
+        return columns
+    rest = [c for c in columns if c != partition]
+    at = rest.index(before)
+    return rest[:at] + [partition] + rest[at:]
 
 
 def partition_row_counts(df: DataFrame, partition: str = "year") -> DataFrame:
