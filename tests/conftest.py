@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -49,6 +51,14 @@ def odd_folder() -> str:
     return os.path.join(data_dir(), "odd")
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

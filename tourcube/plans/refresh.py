@@ -128,6 +128,7 @@ def _stage_step(spark, sources, targets):
     report = []
     for source in sources:
         cube = CUBES_BY_NAME[source.name]
+        spark.catalog.refreshTable(targets.raw_table(cube))
         view = publish_staging_view(spark, cube.staging, targets.raw_table(cube), targets.staging_namespace)
         report.append(("staging", cube.staging.name, spark.table(view).count()))
     return report
@@ -140,6 +141,7 @@ def _mart_step(spark, sources, targets):
     for mart in MARTS:
         if mart.cube.name not in names:
             continue
+        spark.catalog.refreshTable(targets.raw_table(mart.cube))
         staged = spark.table(targets.staging_view(mart.cube))
         layout = Layout(mart.partition_field, mart.partition_unit, mart.cluster_fields)
         path = targets.table_path(targets.mart_namespace, mart.name)

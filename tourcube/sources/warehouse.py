@@ -56,7 +56,12 @@ def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
 
 
 def read_catalog_table(spark: SparkSession, name: str, order: list[str] | None = None) -> DataFrame:
-    """A raw table or upstream model by catalog name; a missing name fails naming it."""
+    """A raw table or upstream model by catalog name; a missing name fails naming it.
+
+    Cached file listings are refreshed first, since another job or session
+    may have replaced the table since this session last read it.
+    """
+    spark.catalog.refreshTable(name)
     df = spark.table(name)
     return df.select(*order) if order is not None else df
 
