@@ -16,6 +16,19 @@ from tourcube.operators.filters import exclude_annual, exclude_totals
 from tourcube.plans.cubes import Mart
 
 
-def build_mart(staged: DataFrame, mart: Mart) -> DataFrame:
+def mart_detail(staged: DataFrame, mart: Mart) -> DataFrame:
+    """The staged rows a mart sums, with the mart's columns (the measure named like its total).
+
+    Any question that re-sums the mart by a subset of its keys, or asks for
+    distinct key values, has the same answer over these rows, because a sum of
+    group sums is the sum of the rows. Answering from them skips the mart's
+    near-unique grouping: the only shuffle carries one partial row per task
+    and output group.
+    """
     kept = exclude_annual(exclude_totals(staged, mart.excluded_totals), mart.partition_field)
-    return kept.groupBy(*mart.keys).agg(F.sum(mart.measure).alias(mart.total))
+    return kept.select(*mart.keys, F.col(mart.measure).alias(mart.total))
+
+
+def build_mart(staged: DataFrame, mart: Mart) -> DataFrame:
+    """One row per distinct combination of the mart's keys, with the sum of the measure."""
+    return mart_detail(staged, mart).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total))

@@ -3,8 +3,13 @@
 Question 1: what share of tourists uses each accommodation category, and how
 does it vary by country, year and territory. Question 2: how the age and sex
 profile changes from year to year. Plus time series, rankings and indices
-over the same marts. Each job builds the mart lazily from the raw table, so
-the scan reads only the columns the question needs.
+over the same marts. Each job reads the raw table lazily, so the scan reads
+only the columns the question needs, and sums the mart's detail rows
+directly to the question's grain: a sum of mart cells is the sum of the rows
+behind them, so no job needs the mart's near-unique grouping.
+
+The ``*_of`` operators take any DataFrame with the mart's columns: a stored
+mart read from the catalog or the detail rows.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from tourcube.queries.tables import (
     MART_BY_ACCOMMODATION_SQL,
     MART_BY_DEMOGRAPHICS_SQL,
     cleaned_rows,
-    mart_rows,
+    mart_detail_rows,
 )
 
 YOUNGER_BAND = "Y16T44"
@@ -51,7 +56,7 @@ def category_share_of(
 def category_share(
     spark: SparkSession, folder: str, year: Iterable[int] | None = None, country_name: Iterable[str] | None = None
 ) -> DataFrame:
-    return category_share_of(mart_rows(spark, folder, MART_BY_ACCOMMODATION), year, country_name)
+    return category_share_of(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), year, country_name)
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -63,7 +68,7 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY accommodation_category
 
 
 def category_share_by_country(spark: SparkSession, folder: str, year: Iterable[int] | None = None) -> DataFrame:
-    mart = selector_filter(mart_rows(spark, folder, MART_BY_ACCOMMODATION), {"year": year})
+    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), {"year": year})
     return share_within(mart, ["country_name", "accommodation_category"], ["country_name"])
 
 
@@ -80,7 +85,7 @@ CATEGORY_SHARE_BY_COUNTRY_SQL = _share_sql("country_name, accommodation_category
 
 
 def category_share_by_year(spark: SparkSession, folder: str, country_name: Iterable[str] | None = None) -> DataFrame:
-    mart = selector_filter(mart_rows(spark, folder, MART_BY_ACCOMMODATION), {"country_name": country_name})
+    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), {"country_name": country_name})
     return share_within(mart, ["year", "accommodation_category"], ["year"])
 
 
@@ -88,7 +93,7 @@ CATEGORY_SHARE_BY_YEAR_SQL = _share_sql("year, accommodation_category", "year")
 
 
 def category_share_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    mart = mart_rows(spark, folder, MART_BY_ACCOMMODATION)
+    mart = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION)
     return share_within(mart, ["territory_code", "accommodation_category"], ["territory_code"])
 
 
@@ -97,7 +102,7 @@ CATEGORY_SHARE_BY_TERRITORY_SQL = _share_sql("territory_code, accommodation_cate
 
 def tourists_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Total tourists per quarter over the whole period."""
-    return sum_by(mart_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "year", "quarter"])
+    return sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "year", "quarter"])
 
 
 TOURISTS_OVER_TIME_SQL = f"""
@@ -108,7 +113,7 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY ALL
 
 def seasonality_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarter's share of its year's tourists, per category."""
-    mart = mart_rows(spark, folder, MART_BY_ACCOMMODATION)
+    mart = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION)
     return share_within(
         mart, ["year", "quarter", "accommodation_category"], ["year", "accommodation_category"], share="season_pct"
     )
@@ -124,7 +129,7 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY year, quarter, accommodation_categor
 
 
 def _per_category_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return sum_by(mart_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "accommodation_category"])
+    return sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "accommodation_category"])
 
 
 def quarterly_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +206,7 @@ FROM q c LEFT JOIN q b
 
 def country_yoy(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year change per country of residence code."""
-    per_year = sum_by(mart_rows(spark, folder, MART_BY_ACCOMMODATION), ["country_code", "year"])
+    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["country_code", "year"])
     return change_from_earlier(per_year, ["country_code"], "year")
 
 
@@ -220,7 +225,7 @@ FROM y c LEFT JOIN y p ON p.country_code = c.country_code AND p.year = c.year -
 
 def top_origin_countries(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` countries of residence with most tourists in each year (a top-k report)."""
-    per_year = sum_by(mart_rows(spark, folder, MART_BY_ACCOMMODATION), ["year", "country_code"])
+    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["year", "country_code"])
     ranked = top_n(per_year, ["year"], [F.col("total_tourists").desc(), F.col("country_code").asc()], n)
     return ranked.select("year", F.col("rank").cast("int").alias("rank"), "country_code", "total_tourists")
 
@@ -243,7 +248,7 @@ def yearly_by_age_group_of(mart: DataFrame, sex: Iterable[str] | None = None) ->
 
 def yearly_by_age_group(spark: SparkSession, folder: str, sex: Iterable[str] | None = None) -> DataFrame:
     """Tourists per year and age group label, after the optional sex selector."""
-    return yearly_by_age_group_of(mart_rows(spark, folder, MART_BY_DEMOGRAPHICS), sex)
+    return yearly_by_age_group_of(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), sex)
 
 
 YEARLY_BY_AGE_GROUP_SQL = f"""
@@ -254,7 +259,7 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY ALL
 
 def yearly_by_age_group_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per year with the two known bands side by side and all other bands together."""
-    mart = mart_rows(spark, folder, MART_BY_DEMOGRAPHICS)
+    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     code = F.col("age_group_code")
     return mart.groupBy("year").agg(
         conditional_sum("total_tourists", code == YOUNGER_BAND).alias("y16t44"),
@@ -274,7 +279,7 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY year
 
 def age_band_crossover(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, whether tourists aged 16 to 44 outnumber those aged 44 and over."""
-    mart = mart_rows(spark, folder, MART_BY_DEMOGRAPHICS)
+    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     code = F.col("age_group_code")
     per_year = mart.groupBy("year").agg(
         conditional_sum("total_tourists", code == YOUNGER_BAND).alias("younger"),
@@ -319,7 +324,7 @@ DEMOGRAPHICS_YOY_SQL = _yoy_sql(("age_group",))
 
 def demographics_yoy_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Change from the previous calendar year per sex and age group label."""
-    per_year = sum_by(mart_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["year", "sex", "age_group"])
+    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["year", "sex", "age_group"])
     return change_from_earlier(per_year, ["sex", "age_group"], "year")
 
 
@@ -328,7 +333,7 @@ DEMOGRAPHICS_YOY_BY_SEX_SQL = _yoy_sql(("sex", "age_group"))
 
 def sex_age_distribution(spark: SparkSession, folder: str, year: Iterable[int] | None = None) -> DataFrame:
     """Each sex and age-group segment as a share of all tourists."""
-    mart = selector_filter(mart_rows(spark, folder, MART_BY_DEMOGRAPHICS), {"year": year})
+    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), {"year": year})
     return share_within(mart, ["sex", "age_group"])
 
 
@@ -342,7 +347,7 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY sex, age_group
 
 def sex_age_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each sex and age-group segment's share of its year's tourists."""
-    mart = mart_rows(spark, folder, MART_BY_DEMOGRAPHICS)
+    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     return share_within(mart, ["year", "sex", "age_group"], ["year"])
 
 
@@ -356,7 +361,7 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY year, sex, age_group
 
 def demographic_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Tourists per quarter for each sex and age-group code segment."""
-    return sum_by(mart_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["period_date", "sex_code", "age_group_code"])
+    return sum_by(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["period_date", "sex_code", "age_group_code"])
 
 
 DEMOGRAPHIC_TREND_BY_QUARTER_SQL = f"""
@@ -369,14 +374,13 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY ALL
 
 def selector_values(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct non-NULL years, country names and sexes the drop-downs offer."""
-    accommodation = mart_rows(spark, folder, MART_BY_ACCOMMODATION)
-    demographics = mart_rows(spark, folder, MART_BY_DEMOGRAPHICS)
-    offered = (
-        accommodation.select(F.lit("year").alias("selector"), F.col("year").cast("string").alias("value"))
-        .unionByName(accommodation.select(F.lit("country_name").alias("selector"), F.col("country_name").alias("value")))
-        .unionByName(demographics.select(F.lit("sex").alias("selector"), F.col("sex").alias("value")))
+    accommodation = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION).selectExpr(
+        "stack(2, 'year', CAST(year AS STRING), 'country_name', country_name) AS (selector, value)"
+    )
+    demographics = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS).select(
+        F.lit("sex").alias("selector"), F.col("sex").alias("value")
     )
-    return offered.where(F.col("value").isNotNull()).distinct()
+    return accommodation.unionByName(demographics).where(F.col("value").isNotNull()).distinct()
 
 
 SELECTOR_VALUES_SQL = f"""

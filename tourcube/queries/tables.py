@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourcube.plans.cleaning import clean_observations
 from tourcube.plans.cubes import Cube, Mart
-from tourcube.plans.marts import build_mart
+from tourcube.plans.marts import build_mart, mart_detail
 from tourcube.plans.staging import stage
 
 
@@ -30,6 +30,11 @@ def mart_rows(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     return build_mart(staged_rows(spark, folder, mart.cube), mart)
 
 
+def mart_detail_rows(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
+    """The detail rows behind a mart, for questions that re-sum it (see ``plans.marts.mart_detail``)."""
+    return mart_detail(staged_rows(spark, folder, mart.cube), mart)
+
+
 # --- DuckDB statements over the raw tables registered as views -------------
 
 # Lenient integer reading of measure text (see tourcube.functions.measures).
