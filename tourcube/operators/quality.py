@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.functions.measures import lenient_long
-from tourcube.functions.periods import is_valid_period
+from tourcube.functions.periods import is_valid_period, period_year
 from tourcube.operators.filters import TOTAL_CODE, drop_null_measure
 
 ANNUAL_PERIOD = r"^[0-9]{4}\z"
@@ -152,3 +152,53 @@ def count_per_value(df: DataFrame, table_name: str, column: str, alias: str | No
     return df.groupBy(F.lit(table_name).alias("table_name"), F.col(column).alias(alias or column)).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def revised_cells(
+    raw: DataFrame,
+    cell: Sequence[str] = (
+        "territorio_code",
+        "pais_residencia_code",
+        "tipo_alojamiento_code",
+        "medidas_code",
+        "time_period_code",
+    ),
+    status: str = "estado_observacion_code",
+    revised_code: str = "R",
+    measure: str = "obs_value",
+) -> DataFrame:
+    """Cells holding a revised figure beside an earlier one, with both values and the change.
+
+    A value is reported only when all rows of its kind agree (repeated
+    deliveries of one figure); conflicting figures give NULL and are counted.
+    """
+    value = lenient_long(measure)
+    is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
+    earlier, revised = F.when(~is_revised, value), F.when(is_revised, value)
+
+    def agreed(column: Column) -> Column:
+        return F.when(F.min(column) == F.max(column), F.min(column))
+
+    per_cell = raw.groupBy(*cell).agg(
+        F.count(F.when(~is_revised, F.lit(1))).alias("earlier_rows"),
+        F.count(F.when(is_revised, F.lit(1))).alias("revised_rows"),
+        agreed(earlier).alias("earlier_value"),
+        agreed(revised).alias("revised_value"),
+    )
+    return per_cell.where((F.col("earlier_rows") > 0) & (F.col("revised_rows") > 0)).withColumn(
+        "change", F.col("revised_value") - F.col("earlier_value")
+    )
+
+
+def suppression_by_territory(
+    raw: DataFrame,
+    table_name: str,
+    flag: str = "confidencialidad_observacion_en",
+    confidential: str = "Confidential",
+) -> DataFrame:
+    """Cells delivered and cells marked confidential per territory and year, with the percentage."""
+    is_confidential = F.coalesce(F.col(flag) == confidential, F.lit(False))
+    counted = raw.groupBy(
+        F.lit(table_name).alias("table_name"), "territorio_code", period_year().alias("year")
+    ).agg(F.count(F.lit(1)).alias("cells"), F.count(F.when(is_confidential, F.lit(1))).alias("confidential"))
+    return counted.withColumn("confidential_pct", F.lit(100.0) * F.col("confidential") / F.col("cells"))

@@ -12,11 +12,19 @@ from tourcube.operators.quality import (
     duplicate_cells,
     invalid_period,
     label_conflicts,
+    revised_cells,
     subtotal_reconciliation as reconcile_subtotals,
+    suppression_by_territory,
     unparsable_measure,
 )
 from tourcube.plans.cubes import ACCOMMODATIONS, CUBES
-from tourcube.queries.tables import CLEANED_ACCOMMODATIONS_SQL, LENIENT_LONG_SQL, cleaned_rows, read_table
+from tourcube.queries.tables import (
+    CLEANED_ACCOMMODATIONS_SQL,
+    LENIENT_LONG_SQL,
+    PERIOD_PARTS_SQL,
+    cleaned_rows,
+    read_table,
+)
 from tourcube.sources.lake import replace_dataset
 from tourcube.workdir import new_run_dir
 
@@ -131,3 +139,40 @@ MEASURE_QUARANTINE_SQL = " UNION ALL ".join(
     f"WHERE obs_value <> '' AND ({LENIENT_LONG_SQL.format(v='obs_value')}) IS NULL GROUP BY ALL"
     for c in CUBES
 )
+
+
+def revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accommodation cells whose figure was revised beside an earlier figure that stayed."""
+    return revised_cells(read_table(spark, folder, ACCOMMODATIONS.name))
+
+
+REVISION_REPORT_SQL = f"""
+WITH v AS (
+  SELECT *, {LENIENT_LONG_SQL.format(v='obs_value')} AS value, coalesce(estado_observacion_code = 'R', false) AS revised
+  FROM tourist_accommodations
+), c AS (
+  SELECT territorio_code, pais_residencia_code, tipo_alojamiento_code, medidas_code, time_period_code,
+    count(*) FILTER (WHERE NOT revised) AS earlier_rows, count(*) FILTER (WHERE revised) AS revised_rows,
+    CASE WHEN min(value) FILTER (WHERE NOT revised) = max(value) FILTER (WHERE NOT revised)
+         THEN min(value) FILTER (WHERE NOT revised) END AS earlier_value,
+    CASE WHEN min(value) FILTER (WHERE revised) = max(value) FILTER (WHERE revised)
+         THEN min(value) FILTER (WHERE revised) END AS revised_value
+  FROM v GROUP BY ALL
+)
+SELECT *, revised_value - earlier_value AS change FROM c WHERE earlier_rows > 0 AND revised_rows > 0
+"""
+
+
+def suppression_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of delivered cells marked confidential per extract, territory and year."""
+    parts = [suppression_by_territory(read_table(spark, folder, cube.name), cube.name) for cube in CUBES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+SUPPRESSION_RATE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.name}' AS table_name, territorio_code, _year AS year, count(*) AS cells,
+  count(*) FILTER (WHERE confidencialidad_observacion_en = 'Confidential') AS confidential,
+  CAST(100 * count(*) FILTER (WHERE confidencialidad_observacion_en = 'Confidential') AS DOUBLE) / count(*) AS confidential_pct
+FROM ({PERIOD_PARTS_SQL.format(source=c.name)}) GROUP BY territorio_code, _year"""
+    for c in CUBES
+)
