@@ -27,7 +27,7 @@ def test_rules_on_names():
     assert not rules.is_dropped("territorio_ES") and not rules.is_dropped("notas_observacion_en")
 
 
-def test_reference_style_headers():
+def test_hash_suffix_headers():
     rules = HeaderRules(
         english_suffix="#en",
         spanish_suffix="#es",

@@ -19,6 +19,7 @@ from tourcube.functions import (
     year_from_date,
 )
 
+# Period codes and measure texts below are made up for the test, malformed on purpose.
 PERIODS = [
     ("2018-Q1", 2018, 1, dt.date(2018, 1, 1)),
     ("2018-Q4", 2018, 4, dt.date(2018, 10, 1)),

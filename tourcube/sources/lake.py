@@ -1,9 +1,10 @@
 """The Parquet lake: one dataset per extract, one directory per year.
 
 Writes replace a dataset as a whole (static overwrite, whatever the session
-default), and a ``rebalance`` hint on the partition column lets adaptive
-execution pack rows into a few well-sized files per year instead of one small
-file per year and input split.
+default). The cleaning write is map-only: each input split writes at most one
+file per year, and no shuffle of the whole dataset is spent on file sizes.
+The raw-table load that follows lays the rows out by month and clustering
+columns anyway; callers that want fewer, larger lake files pass ``rebalance``.
 """
 
 from __future__ import annotations
@@ -17,17 +18,19 @@ class EmptyPrefixError(FileNotFoundError):
     """A lake prefix holds no Parquet file."""
 
 
-def write_year_partitioned(df: DataFrame, path: str, partition: str = "year") -> int:
+def write_year_partitioned(df: DataFrame, path: str, partition: str = "year", rebalance: bool = False) -> int:
     """Replace the dataset at ``path`` with ``df``, one directory per ``partition`` value.
 
     NULL values go to the default (null) partition directory. Returns the rows
-    written, counted while writing.
+    written, counted while writing. ``rebalance`` adds a shuffle that lets
+    adaptive execution pack each year into well-sized files.
     """
     observation = Observation("lake_write")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if rebalance:
+        observed = observed.hint("rebalance", partition)
     (
-        df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .hint("rebalance", partition)
-        .write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition)
         .parquet(path)
