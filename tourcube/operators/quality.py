@@ -171,21 +171,29 @@ def revised_cells(
 
     A value is reported only when all rows of its kind agree (repeated
     deliveries of one figure); conflicting figures give NULL and are counted.
+    Revised rows are few, so the cells that have one are found first and the
+    rows of only those cells are grouped: a null-safe semi join that adaptive
+    execution turns into a broadcast when the revised cells prove small, and a
+    sort-merge join (sharing its partitioning with the grouping) when not.
     """
-    value = lenient_long(measure)
     is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
+    revised_keys = raw.where(is_revised).select(*[F.col(c).alias(f"_r_{c}") for c in cell]).distinct()
+    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cell])
+    candidates = raw.join(revised_keys, on, "left_semi")
+
+    value = lenient_long(measure)
     earlier, revised = F.when(~is_revised, value), F.when(is_revised, value)
 
     def agreed(column: Column) -> Column:
         return F.when(F.min(column) == F.max(column), F.min(column))
 
-    per_cell = raw.groupBy(*cell).agg(
+    per_cell = candidates.groupBy(*cell).agg(
         F.count(F.when(~is_revised, F.lit(1))).alias("earlier_rows"),
         F.count(F.when(is_revised, F.lit(1))).alias("revised_rows"),
         agreed(earlier).alias("earlier_value"),
         agreed(revised).alias("revised_value"),
     )
-    return per_cell.where((F.col("earlier_rows") > 0) & (F.col("revised_rows") > 0)).withColumn(
+    return per_cell.where(F.col("earlier_rows") > 0).withColumn(
         "change", F.col("revised_value") - F.col("earlier_value")
     )
 
