@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tourcube.functions import (
     accommodation_category,
@@ -108,4 +107,3 @@ def test_no_python_evaluation(spark):
     df = spark.createDataFrame([("2019-Q1", "12.7")], "time_period_code string, obs_value string")
     plan = df.select(period_date(), lenient_long(), accommodation_label("obs_value", "obs_value"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -12,13 +12,7 @@ from tourcube.operators.filters import drop_empty_obs as drop_empty_rows
 from tourcube.operators.filters import drop_null_measure as drop_unparsed
 from tourcube.plans.cleaning import clean_extract
 from tourcube.plans.cubes import ACCOMMODATIONS, AGE_SEX, REVENUE, Cube
-from tourcube.queries.tables import (
-    CLEANED_ACCOMMODATIONS_SQL,
-    CLEANED_AGE_SEX_SQL,
-    CLEANED_REVENUE_SQL,
-    cleaned_rows,
-    read_table,
-)
+from tourcube.queries.tables import CLEANED_ACCOMMODATIONS_SQL, cleaned_rows, read_table
 from tourcube.sources.lake import partition_row_counts, read_lake_dataset
 from tourcube.workdir import new_run_dir
 
