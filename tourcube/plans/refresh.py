@@ -33,6 +33,7 @@ from tourcube.sources.warehouse import (
     RAW_NAMESPACE,
     STAGING_NAMESPACE,
     Layout,
+    attach_table,
     ensure_namespace,
     store_table,
 )
@@ -124,12 +125,31 @@ def _load_step(spark, sources, targets):
     return report
 
 
+def attach_raw_table(spark: SparkSession, targets: RefreshTargets, cube: Cube) -> str:
+    """The cube's raw table, registered from storage if this application has not loaded it."""
+    path = targets.table_path(targets.raw_namespace, cube.name)
+    table = attach_table(spark, targets.raw_namespace, cube.name, path)
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def publish_view_of(spark: SparkSession, targets: RefreshTargets, cube: Cube) -> str:
+    return publish_staging_view(spark, cube.staging, attach_raw_table(spark, targets, cube), targets.staging_namespace)
+
+
+def attach_outputs(spark: SparkSession, targets: RefreshTargets) -> None:
+    """Register every raw table, staging view and mart a refresh stored, for readers in a new application."""
+    for cube in CUBES:
+        publish_view_of(spark, targets, cube)
+    for mart in MARTS:
+        attach_table(spark, targets.mart_namespace, mart.name, targets.table_path(targets.mart_namespace, mart.name))
+
+
 def _stage_step(spark, sources, targets):
     report = []
     for source in sources:
         cube = CUBES_BY_NAME[source.name]
-        spark.catalog.refreshTable(targets.raw_table(cube))
-        view = publish_staging_view(spark, cube.staging, targets.raw_table(cube), targets.staging_namespace)
+        view = publish_view_of(spark, targets, cube)
         report.append(("staging", cube.staging.name, spark.table(view).count()))
     return report
 
@@ -141,8 +161,7 @@ def _mart_step(spark, sources, targets):
     for mart in MARTS:
         if mart.cube.name not in names:
             continue
-        spark.catalog.refreshTable(targets.raw_table(mart.cube))
-        staged = spark.table(targets.staging_view(mart.cube))
+        staged = spark.table(publish_view_of(spark, targets, mart.cube))
         layout = Layout(mart.partition_field, mart.partition_unit, mart.cluster_fields)
         path = targets.table_path(targets.mart_namespace, mart.name)
         report.append(("mart", mart.name, store_table(build_mart(staged, mart), targets.mart_table(mart), path, layout)))

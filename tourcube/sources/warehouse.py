@@ -55,6 +55,20 @@ def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
     return int(observation.get["rows"])
 
 
+def attach_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
+    """Register a table already stored at ``path`` when this session's catalog does not know it.
+
+    Lets a step running in a new application find what an earlier one stored;
+    the partition layout is discovered from the directories.
+    """
+    ensure_namespace(spark, namespace)
+    qualified = f"`{namespace}`.`{name}`"
+    if not spark.catalog.tableExists(qualified):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return qualified
+
+
 def read_catalog_table(spark: SparkSession, name: str, order: list[str] | None = None) -> DataFrame:
     """A raw table or upstream model by catalog name; a missing name fails naming it.
 
