@@ -6,7 +6,10 @@ import os
 import time
 
 from conftest import rows_of
+from tourcube.plans.cleaning import clean_observations
 from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
+from tourcube.plans.marts import build_mart
+from tourcube.plans.staging import stage
 from tourcube.queries.tables import cleaned_rows, mart_rows, read_table
 from tourcube.sources.lake import read_lake_dataset
 from tourcube.streaming.extracts import read_extract_stream, start_cleaning_stream
@@ -73,3 +76,23 @@ def test_mart_stream_matches_batch_mart(spark, small_folder):
     start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
     stored = spark.read.parquet(mart_path).select(*MART_BY_ACCOMMODATION.columns)
     assert rows_of(stored) == rows_of(mart_rows(spark, small_folder, MART_BY_ACCOMMODATION))
+
+
+def test_mart_stream_updates_groups_already_stored(spark, small_folder):
+    """A later batch adds to groups an earlier batch stored (late and repeated rows)."""
+    raw = read_table(spark, small_folder, ACCOMMODATIONS.name)
+    late = raw.where(raw.time_period_code.startswith("2024") | raw.time_period_code.startswith("2025"))
+    source = new_run_dir(spark, "arriving")
+    raw.coalesce(1).write.parquet(f"{source}/part-0")
+    late.coalesce(1).write.parquet(f"{source}/part-1")
+    run = new_run_dir(spark, "stream-test")
+    mart_path, checkpoint = f"{run}/mart", f"{run}/checkpoint"
+    move_in(source, 0)
+    start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
+    before = spark.read.parquet(mart_path).count()
+    move_in(source, 1)
+    start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
+    stored = spark.read.parquet(mart_path).select(*MART_BY_ACCOMMODATION.columns)
+    expected = build_mart(stage(clean_observations(raw.unionByName(late)), ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION)
+    assert stored.count() == before
+    assert rows_of(stored) == rows_of(expected)
