@@ -210,3 +210,29 @@ def suppression_by_territory(
         F.lit(table_name).alias("table_name"), "territorio_code", period_year().alias("year")
     ).agg(F.count(F.lit(1)).alias("cells"), F.count(F.when(is_confidential, F.lit(1))).alias("confidential"))
     return counted.withColumn("confidential_pct", F.lit(100.0) * F.col("confidential") / F.col("cells"))
+
+
+def latest_figures(
+    raw: DataFrame,
+    cell: Sequence[str] = (
+        "territorio_code",
+        "pais_residencia_code",
+        "tipo_alojamiento_code",
+        "medidas_code",
+        "time_period_code",
+    ),
+    status: str = "estado_observacion_code",
+    revised_code: str = "R",
+) -> DataFrame:
+    """Raw rows without repeated deliveries and without figures that a revision replaced.
+
+    Exact copies of a row are kept once; in a cell holding a revised row, only
+    the revised rows stay. The revised cells are found first and removed from
+    the other rows with a null-safe anti join, which adaptive execution
+    broadcasts when they prove small.
+    """
+    is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
+    revised_keys = raw.where(is_revised).select(*[F.col(c).alias(f"_r_{c}") for c in cell]).distinct()
+    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cell])
+    unrevised = raw.where(~is_revised).join(revised_keys, on, "left_anti")
+    return unrevised.unionByName(raw.where(is_revised)).distinct()

@@ -17,6 +17,8 @@ from tourcube.operators.quality import (
     suppression_by_territory,
     unparsable_measure,
 )
+from tourcube.operators.quality import latest_figures as latest_rows
+from tourcube.plans.cleaning import clean_observations
 from tourcube.plans.cubes import ACCOMMODATIONS, CUBES
 from tourcube.queries.tables import (
     CLEANED_ACCOMMODATIONS_SQL,
@@ -176,3 +178,29 @@ SUPPRESSION_RATE_SQL = " UNION ALL ".join(
 FROM ({PERIOD_PARTS_SQL.format(source=c.name)}) GROUP BY territorio_code, _year"""
     for c in CUBES
 )
+
+
+def latest_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned accommodations cube with repeated deliveries and superseded figures removed."""
+    return clean_observations(latest_rows(read_table(spark, folder, ACCOMMODATIONS.name)))
+
+
+LATEST_FIGURES_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM tourist_accommodations),
+revised AS (
+  SELECT DISTINCT territorio_code, pais_residencia_code, tipo_alojamiento_code, medidas_code, time_period_code
+  FROM raw WHERE estado_observacion_code = 'R'
+),
+kept AS (
+  SELECT r.* FROM raw r
+  WHERE coalesce(r.estado_observacion_code = 'R', false)
+     OR NOT EXISTS (
+       SELECT 1 FROM revised v
+       WHERE v.territorio_code IS NOT DISTINCT FROM r.territorio_code
+         AND v.pais_residencia_code IS NOT DISTINCT FROM r.pais_residencia_code
+         AND v.tipo_alojamiento_code IS NOT DISTINCT FROM r.tipo_alojamiento_code
+         AND v.medidas_code IS NOT DISTINCT FROM r.medidas_code
+         AND v.time_period_code IS NOT DISTINCT FROM r.time_period_code)
+)
+{CLEANED_ACCOMMODATIONS_SQL.replace("FROM tourist_accommodations WHERE", "FROM kept WHERE")}
+"""
