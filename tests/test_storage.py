@@ -14,7 +14,8 @@ from conftest import plan_text, rows_of
 from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
 from tourcube.plans.staging import publish_staging_view
 from tourcube.queries.tables import cleaned_rows, mart_rows
-from tourcube.queries.warehouse import Warehouse, load_raw_table, mart_layout, store_mart
+from tourcube.plans.refresh import load_raw_table
+from tourcube.queries.warehouse import fresh_targets, store_mart_from
 from tourcube.sources.lake import EmptyPrefixError, read_lake_dataset, write_year_partitioned
 from tourcube.sources.warehouse import read_catalog_table, store_table
 from tourcube.workdir import new_run_dir
@@ -52,13 +53,13 @@ def test_empty_prefix_fails_naming_it(spark):
 
 
 def test_raw_table_layout_and_rerun_in_new_session(spark, small_folder):
-    lake = new_run_dir(spark, "lake-test")
+    targets = fresh_targets(spark)
     cleaned = cleaned_rows(spark, small_folder, ACCOMMODATIONS)
-    write_year_partitioned(cleaned, lake)
-    warehouse = Warehouse.fresh(spark)
-    rows, layout = load_raw_table(spark, lake, ACCOMMODATIONS, warehouse)
+    write_year_partitioned(cleaned, targets.lake_dataset(ACCOMMODATIONS.name))
+    rows = load_raw_table(spark, targets, ACCOMMODATIONS)
+    layout = ACCOMMODATIONS.layout
     assert rows == cleaned.count()
-    table_dir = local(warehouse.table_path(warehouse.raw_namespace, ACCOMMODATIONS.name))
+    table_dir = local(targets.table_path(targets.raw_namespace, ACCOMMODATIONS.name))
     parts = sorted(os.path.basename(d) for d in glob.glob(table_dir + "/period_date=*"))
     assert "period_date=__HIVE_DEFAULT_PARTITION__" in parts and "period_date=2018-01-01" in parts
     assert len(parts) == 33
@@ -66,13 +67,13 @@ def test_raw_table_layout_and_rerun_in_new_session(spark, small_folder):
     keys = pq.read_table(some_file, columns=list(layout.cluster_fields)).to_pylist()
     ordered = [tuple("" if v is None else v for v in k.values()) for k in keys]
     assert ordered == sorted(ordered)
-    again, _ = load_raw_table(spark.newSession(), lake, ACCOMMODATIONS, warehouse)
+    again = load_raw_table(spark.newSession(), targets, ACCOMMODATIONS)
     assert again == rows
-    assert read_catalog_table(spark, warehouse.raw_table(ACCOMMODATIONS)).count() == rows
+    assert read_catalog_table(spark, targets.raw_table(ACCOMMODATIONS)).count() == rows
 
 
 def test_range_filter_prunes_partitions(spark, small_folder):
-    table = store_mart(spark, small_folder, MART_BY_ACCOMMODATION)
+    table = store_mart_from(spark, small_folder, MART_BY_ACCOMMODATION)
     stored = read_catalog_table(spark, table, MART_BY_ACCOMMODATION.columns)
     selected = stored.where(F.col("period_date").between(F.lit("2020-01-01").cast("date"), F.lit("2021-12-31").cast("date")))
     plan = plan_text(selected)
@@ -90,30 +91,30 @@ def test_selectors_reach_the_raw_scan(spark, small_folder):
 
 
 def test_mart_store_replaces_table(spark, small_folder):
-    warehouse = Warehouse.fresh(spark)
-    table = store_mart(spark, small_folder, MART_BY_ACCOMMODATION, warehouse)
+    targets = fresh_targets(spark)
+    table = store_mart_from(spark, small_folder, MART_BY_ACCOMMODATION, targets)
     first = spark.table(table).count()
-    store_mart(spark.newSession(), small_folder, MART_BY_ACCOMMODATION, warehouse)
+    store_mart_from(spark.newSession(), small_folder, MART_BY_ACCOMMODATION, targets)
     assert read_catalog_table(spark, table).count() == first
     small = mart_rows(spark, small_folder, MART_BY_ACCOMMODATION).where("year = 2019")
-    path = warehouse.table_path(warehouse.mart_namespace, MART_BY_ACCOMMODATION.name)
-    store_table(small, table, path, mart_layout(MART_BY_ACCOMMODATION))
+    path = targets.table_path(targets.mart_namespace, MART_BY_ACCOMMODATION.name)
+    store_table(small, table, path, MART_BY_ACCOMMODATION.layout)
     assert spark.table(table).count() == small.count()
     assert {r.year for r in spark.table(table).select("year").distinct().collect()} == {2019}
 
 
 def test_view_follows_reloaded_table(spark, small_folder):
-    lake = new_run_dir(spark, "lake-test")
+    targets = fresh_targets(spark)
+    lake = targets.lake_dataset(ACCOMMODATIONS.name)
     cleaned = cleaned_rows(spark, small_folder, ACCOMMODATIONS)
     write_year_partitioned(cleaned, lake)
-    warehouse = Warehouse.fresh(spark)
-    load_raw_table(spark, lake, ACCOMMODATIONS, warehouse)
+    load_raw_table(spark, targets, ACCOMMODATIONS)
     model = ACCOMMODATIONS.staging
-    view = publish_staging_view(spark, model, warehouse.raw_table(ACCOMMODATIONS), "tourism_staging_test")
-    view = publish_staging_view(spark, model, warehouse.raw_table(ACCOMMODATIONS), "tourism_staging_test")
+    view = publish_staging_view(spark, model, targets.raw_table(ACCOMMODATIONS), "tourism_staging_test")
+    view = publish_staging_view(spark, model, targets.raw_table(ACCOMMODATIONS), "tourism_staging_test")
     before = spark.table(view).count()
     write_year_partitioned(cleaned.where("year = 2018"), lake)
-    load_raw_table(spark, lake, ACCOMMODATIONS, warehouse)
+    load_raw_table(spark, targets, ACCOMMODATIONS)
     after = spark.table(view).count()
     assert 0 < after < before
     assert spark.table(view).columns == model.output_columns

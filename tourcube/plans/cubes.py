@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from tourcube.functions.codes import accommodation_category_sql, accommodation_label_sql, age_label_sql
 from tourcube.operators.filters import TOTAL_CODE
+from tourcube.sources.warehouse import Layout
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,11 @@ class Cube:
         first, second, *rest = self.shared_dimensions
         return (first, second, *self.own_dimensions, *rest)
 
+    @property
+    def layout(self) -> Layout:
+        """Layout of the cube's raw table."""
+        return Layout(self.partition_field, self.partition_unit, self.cluster_fields)
+
     @property
     def cleaned_columns(self) -> list[str]:
         names = []
@@ -184,6 +190,11 @@ class Mart:
     def columns(self) -> list[str]:
         return [*self.keys, self.total]
 
+    @property
+    def layout(self) -> Layout:
+        """Layout of the stored mart table."""
+        return Layout(self.partition_field, self.partition_unit, self.cluster_fields)
+
 
 MART_BY_ACCOMMODATION = Mart(
     name="mart_by_accommodation",

@@ -32,7 +32,6 @@ from tourcube.sources.warehouse import (
     MART_NAMESPACE,
     RAW_NAMESPACE,
     STAGING_NAMESPACE,
-    Layout,
     attach_table,
     ensure_namespace,
     store_table,
@@ -113,16 +112,22 @@ def _clean_step(spark, sources, targets):
     return report
 
 
-def _load_step(spark, sources, targets):
+def load_raw_table(spark: SparkSession, targets: RefreshTargets, cube: Cube) -> int:
+    """Replace the cube's raw table with every row under its lake prefix; returns the rows stored."""
     ensure_namespace(spark, targets.raw_namespace)
-    report = []
-    for source in sources:
-        cube = CUBES_BY_NAME[source.name]
-        lake = read_lake_dataset(spark, targets.lake_dataset(cube.name))
-        layout = Layout(cube.partition_field, cube.partition_unit, cube.cluster_fields)
-        path = targets.table_path(targets.raw_namespace, cube.name)
-        report.append(("raw", cube.name, store_table(lake, targets.raw_table(cube), path, layout)))
-    return report
+    lake = read_lake_dataset(spark, targets.lake_dataset(cube.name))
+    return store_table(lake, targets.raw_table(cube), targets.table_path(targets.raw_namespace, cube.name), cube.layout)
+
+
+def store_mart(spark: SparkSession, staged: DataFrame, mart: Mart, targets: RefreshTargets) -> int:
+    """Build a mart from staged rows and replace its table; returns the rows stored."""
+    ensure_namespace(spark, targets.mart_namespace)
+    path = targets.table_path(targets.mart_namespace, mart.name)
+    return store_table(build_mart(staged, mart), targets.mart_table(mart), path, mart.layout)
+
+
+def _load_step(spark, sources, targets):
+    return [("raw", s.name, load_raw_table(spark, targets, CUBES_BY_NAME[s.name])) for s in sources]
 
 
 def attach_raw_table(spark: SparkSession, targets: RefreshTargets, cube: Cube) -> str:
@@ -155,16 +160,12 @@ def _stage_step(spark, sources, targets):
 
 
 def _mart_step(spark, sources, targets):
-    ensure_namespace(spark, targets.mart_namespace)
     names = {s.name for s in sources}
     report = []
     for mart in MARTS:
-        if mart.cube.name not in names:
-            continue
-        staged = spark.table(publish_view_of(spark, targets, mart.cube))
-        layout = Layout(mart.partition_field, mart.partition_unit, mart.cluster_fields)
-        path = targets.table_path(targets.mart_namespace, mart.name)
-        report.append(("mart", mart.name, store_table(build_mart(staged, mart), targets.mart_table(mart), path, layout)))
+        if mart.cube.name in names:
+            staged = spark.table(publish_view_of(spark, targets, mart.cube))
+            report.append(("mart", mart.name, store_mart(spark, staged, mart, targets)))
     return report
 
 

@@ -8,8 +8,6 @@ what the catalog holds afterwards.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,9 @@ from tourcube.plans.cubes import (
     Cube,
     Mart,
 )
+from tourcube.plans.cleaning import clean_extract
+from tourcube.plans.refresh import RefreshTargets, load_raw_table, store_mart
 from tourcube.plans.staging import publish_staging_view
-from tourcube.queries.lake import clean_into_lake
 from tourcube.queries.tables import (
     CLEANED_ACCOMMODATIONS_SQL,
     CLEANED_AGE_SEX_SQL,
@@ -38,86 +37,42 @@ from tourcube.queries.tables import (
     STG_ACCOMMODATIONS_SQL,
     cleaned_rows,
     mart_rows,
+    read_table,
     staged_rows,
 )
-from tourcube.sources.lake import read_lake_dataset
-from tourcube.sources.warehouse import (
-    MART_NAMESPACE,
-    RAW_NAMESPACE,
-    STAGING_NAMESPACE,
-    Layout,
-    ensure_namespace,
-    read_catalog_table,
-    rows_per_month,
-    store_table,
-)
+from tourcube.sources.warehouse import read_catalog_table, rows_per_month
 from tourcube.workdir import new_run_dir
 
 REPORT_SCHEMA = "table_name string, rows bigint, partition_field string, partition_unit string, cluster_fields string"
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Where one run stores its tables, and the namespaces it uses."""
-
-    root: str
-    raw_namespace: str = RAW_NAMESPACE
-    staging_namespace: str = STAGING_NAMESPACE
-    mart_namespace: str = MART_NAMESPACE
-
-    def table_path(self, namespace: str, name: str) -> str:
-        return f"{self.root}/{namespace}/{name}"
-
-    def raw_table(self, cube: Cube) -> str:
-        return f"`{self.raw_namespace}`.`{cube.name}`"
-
-    def mart_table(self, mart: Mart) -> str:
-        return f"`{self.mart_namespace}`.`{mart.name}`"
-
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> Warehouse:
-        return cls(root=new_run_dir(spark, "warehouse"))
-
-
-def cube_layout(cube: Cube) -> Layout:
-    return Layout(cube.partition_field, cube.partition_unit, cube.cluster_fields)
-
-
-def mart_layout(mart: Mart) -> Layout:
-    return Layout(mart.partition_field, mart.partition_unit, mart.cluster_fields)
-
-
-def load_raw_table(spark: SparkSession, lake_path: str, cube: Cube, warehouse: Warehouse) -> tuple[int, Layout]:
-    """Replace the cube's raw table with every row under its lake prefix."""
-    ensure_namespace(spark, warehouse.raw_namespace)
-    lake = read_lake_dataset(spark, lake_path)
-    layout = cube_layout(cube)
-    rows = store_table(lake, warehouse.raw_table(cube), warehouse.table_path(warehouse.raw_namespace, cube.name), layout)
-    return rows, layout
+def fresh_targets(spark: SparkSession) -> RefreshTargets:
+    """Lake and table storage under fresh folders of the shared work area, with the usual namespaces."""
+    return RefreshTargets(new_run_dir(spark, "lake"), new_run_dir(spark, "warehouse"))
 
 
-def layout_report(spark: SparkSession, loaded: list[tuple[str, int, Layout]]) -> DataFrame:
+def layout_report(spark: SparkSession, loaded: list[tuple[Cube, int]]) -> DataFrame:
     rows = [
-        (name, count, layout.partition_field, layout.partition_unit, ",".join(layout.cluster_fields))
-        for name, count, layout in loaded
+        (cube.name, count, cube.layout.partition_field, cube.layout.partition_unit, ",".join(cube.layout.cluster_fields))
+        for cube, count in loaded
     ]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def load_cubes(spark: SparkSession, folder: str, cubes: tuple[Cube, ...], warehouse: Warehouse) -> list[tuple[str, int, Layout]]:
-    lake_root = new_run_dir(spark, "lake")
+def load_cubes(spark: SparkSession, folder: str, cubes: tuple[Cube, ...], targets: RefreshTargets) -> list[tuple[Cube, int]]:
+    """Clean each raw table into the lake, then load its raw table from the lake prefix."""
     loaded = []
     for cube in cubes:
-        rows, layout = load_raw_table(spark, clean_into_lake(spark, folder, cube, lake_root), cube, warehouse)
-        loaded.append((cube.name, rows, layout))
+        clean_extract(read_table(spark, folder, cube.name), cube, targets.lake_dataset(cube.name))
+        loaded.append((cube, load_raw_table(spark, targets, cube)))
     return loaded
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per month partition after reloading the accommodations raw table from the lake."""
-    warehouse = Warehouse.fresh(spark)
-    load_cubes(spark, folder, (ACCOMMODATIONS,), warehouse)
-    return rows_per_month(read_catalog_table(spark, warehouse.raw_table(ACCOMMODATIONS)))
+    targets = fresh_targets(spark)
+    load_cubes(spark, folder, (ACCOMMODATIONS,), targets)
+    return rows_per_month(read_catalog_table(spark, targets.raw_table(ACCOMMODATIONS)))
 
 
 WAREHOUSE_LOAD_SQL = (
@@ -139,7 +94,7 @@ JOIN (VALUES ('tourist_accommodations', 'territorio_code,tipo_alojamiento_code,p
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Clean all three extracts into the lake, load the raw tables and report rows and layout."""
-    return layout_report(spark, load_cubes(spark, folder, CUBES, Warehouse.fresh(spark)))
+    return layout_report(spark, load_cubes(spark, folder, CUBES, fresh_targets(spark)))
 
 
 def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,16 +108,16 @@ LOAD_ROW_COUNT_SQL = LOAD_RAW_TABLES_SQL
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The accommodations raw table read back from the catalog by name."""
-    warehouse = Warehouse.fresh(spark)
-    load_cubes(spark, folder, (ACCOMMODATIONS,), warehouse)
-    return read_catalog_table(spark, warehouse.raw_table(ACCOMMODATIONS), ACCOMMODATIONS.cleaned_columns)
+    targets = fresh_targets(spark)
+    load_cubes(spark, folder, (ACCOMMODATIONS,), targets)
+    return read_catalog_table(spark, targets.raw_table(ACCOMMODATIONS), ACCOMMODATIONS.cleaned_columns)
 
 
 def staging_view(spark: SparkSession, folder: str, cube: Cube) -> DataFrame:
     """Load the cube's raw table, publish its staging view and read the view back."""
-    warehouse = Warehouse.fresh(spark)
-    load_cubes(spark, folder, (cube,), warehouse)
-    view = publish_staging_view(spark, cube.staging, warehouse.raw_table(cube), warehouse.staging_namespace)
+    targets = fresh_targets(spark)
+    load_cubes(spark, folder, (cube,), targets)
+    view = publish_staging_view(spark, cube.staging, targets.raw_table(cube), targets.staging_namespace)
     return spark.table(view)
 
 
@@ -230,28 +185,24 @@ def exclude_annual(spark: SparkSession, folder: str) -> DataFrame:
 EXCLUDE_ANNUAL_SQL = f"SELECT * FROM ({STG_ACCOMMODATIONS_SQL}) WHERE period_date IS NOT NULL"
 
 
-def store_mart(spark: SparkSession, folder: str, mart: Mart, warehouse: Warehouse | None = None) -> str:
+def store_mart_from(spark: SparkSession, folder: str, mart: Mart, targets: RefreshTargets | None = None) -> str:
     """Build a mart from the raw table and store it, replacing the previous table; returns its name."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    ensure_namespace(spark, warehouse.mart_namespace)
-    table = warehouse.mart_table(mart)
-    store_table(
-        mart_rows(spark, folder, mart), table, warehouse.table_path(warehouse.mart_namespace, mart.name), mart_layout(mart)
-    )
-    return table
+    targets = targets or fresh_targets(spark)
+    store_mart(spark, staged_rows(spark, folder, mart.cube), mart, targets)
+    return targets.mart_table(mart)
 
 
 def mart_by_accommodation(spark: SparkSession, folder: str) -> DataFrame:
-    return read_catalog_table(spark, store_mart(spark, folder, MART_BY_ACCOMMODATION), MART_BY_ACCOMMODATION.columns)
+    return read_catalog_table(spark, store_mart_from(spark, folder, MART_BY_ACCOMMODATION), MART_BY_ACCOMMODATION.columns)
 
 
 def mart_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    return read_catalog_table(spark, store_mart(spark, folder, MART_BY_DEMOGRAPHICS), MART_BY_DEMOGRAPHICS.columns)
+    return read_catalog_table(spark, store_mart_from(spark, folder, MART_BY_DEMOGRAPHICS), MART_BY_DEMOGRAPHICS.columns)
 
 
 def table_materialize(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per month partition of the stored demographics mart."""
-    return rows_per_month(spark.table(store_mart(spark, folder, MART_BY_DEMOGRAPHICS)))
+    return rows_per_month(spark.table(store_mart_from(spark, folder, MART_BY_DEMOGRAPHICS)))
 
 
 TABLE_MATERIALIZE_SQL = (
@@ -279,7 +230,7 @@ SELECTOR_FILTER_SQL = (
 
 def period_range_filter(spark: SparkSession, folder: str, start: str = "2020-01-01", end: str = "2021-12-31") -> DataFrame:
     """Stored accommodation mart rows in an inclusive date range, reading only partitions inside it."""
-    stored = read_catalog_table(spark, store_mart(spark, folder, MART_BY_ACCOMMODATION), MART_BY_ACCOMMODATION.columns)
+    stored = read_catalog_table(spark, store_mart_from(spark, folder, MART_BY_ACCOMMODATION), MART_BY_ACCOMMODATION.columns)
     return in_date_range(stored, start, end)
 
 
