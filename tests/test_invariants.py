@@ -45,3 +45,26 @@ def test_mart_sum_equals_detail_sum_and_shares_add_up(spark, small_folder):
     per_country = share_within(mart, ["country_name", "accommodation_category"], ["country_name"])
     sums = per_country.groupBy("country_name").agg(F.sum("share_pct").alias("s")).collect()
     assert sums and all(abs(r.s - 100) < 1e-9 for r in sums if r.s is not None)
+
+
+def test_dashboard_answers_equal_over_stored_mart_and_detail_rows(spark, small_folder):
+    from tourcube.queries import dashboard
+    from tourcube.queries.tables import mart_detail_rows, mart_rows
+
+    accommodation = mart_rows(spark, small_folder, MART_BY_ACCOMMODATION)
+    demographics = mart_rows(spark, small_folder, MART_BY_DEMOGRAPHICS)
+    acc_detail = mart_detail_rows(spark, small_folder, MART_BY_ACCOMMODATION)
+    demo_detail = mart_detail_rows(spark, small_folder, MART_BY_DEMOGRAPHICS)
+    for name in ("category_share_by_country_of", "category_share_by_territory_of", "seasonality_by_category_of",
+                 "quarterly_yoy_by_category_of", "trailing_four_quarter_total_of", "recovery_vs_2019_of",
+                 "country_yoy_of", "top_origin_countries_of", "tourists_over_time_of"):
+        op = getattr(dashboard, name)
+        assert rows_of(op(accommodation)) == rows_of(op(acc_detail)), name
+    for name in ("yearly_by_age_group_pivot_of", "age_band_crossover_of", "demographics_yoy_of",
+                 "demographics_yoy_by_sex_of", "sex_age_distribution_of", "sex_age_share_by_year_of",
+                 "demographic_trend_by_quarter_of"):
+        op = getattr(dashboard, name)
+        assert rows_of(op(demographics)) == rows_of(op(demo_detail)), name
+    assert rows_of(dashboard.selector_values_of(accommodation, demographics)) == rows_of(
+        dashboard.selector_values_of(acc_detail, demo_detail)
+    )

@@ -42,6 +42,15 @@ from tourcube.queries.tables import (
 YOUNGER_BAND = "Y16T44"
 OLDER_BAND = "Y_GE44"
 
+
+def _accommodation(spark: SparkSession, folder: str) -> DataFrame:
+    return mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION)
+
+
+def _demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
+
+
 # --- Question 1: accommodation categories ----------------------------------
 
 
@@ -56,7 +65,7 @@ def category_share_of(
 def category_share(
     spark: SparkSession, folder: str, year: Iterable[int] | None = None, country_name: Iterable[str] | None = None
 ) -> DataFrame:
-    return category_share_of(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), year, country_name)
+    return category_share_of(_accommodation(spark, folder), year, country_name)
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -67,9 +76,14 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY accommodation_category
 """
 
 
+def category_share_by_country_of(mart: DataFrame, year: Iterable[int] | None = None) -> DataFrame:
+    """Each category's percentage within each country of residence (label), after the year selector."""
+    selected = selector_filter(mart, {"year": year})
+    return share_within(selected, ["country_name", "accommodation_category"], ["country_name"])
+
+
 def category_share_by_country(spark: SparkSession, folder: str, year: Iterable[int] | None = None) -> DataFrame:
-    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), {"year": year})
-    return share_within(mart, ["country_name", "accommodation_category"], ["country_name"])
+    return category_share_by_country_of(_accommodation(spark, folder), year)
 
 
 def _share_sql(by: str, within: str) -> str:
@@ -84,25 +98,38 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY {by}
 CATEGORY_SHARE_BY_COUNTRY_SQL = _share_sql("country_name, accommodation_category", "country_name")
 
 
+def category_share_by_year_of(mart: DataFrame, country_name: Iterable[str] | None = None) -> DataFrame:
+    """Each category's percentage within each year, after the country selector."""
+    selected = selector_filter(mart, {"country_name": country_name})
+    return share_within(selected, ["year", "accommodation_category"], ["year"])
+
+
 def category_share_by_year(spark: SparkSession, folder: str, country_name: Iterable[str] | None = None) -> DataFrame:
-    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), {"country_name": country_name})
-    return share_within(mart, ["year", "accommodation_category"], ["year"])
+    return category_share_by_year_of(_accommodation(spark, folder), country_name)
 
 
 CATEGORY_SHARE_BY_YEAR_SQL = _share_sql("year, accommodation_category", "year")
 
 
-def category_share_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    mart = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION)
+def category_share_by_territory_of(mart: DataFrame) -> DataFrame:
+    """Each category's percentage within each territory code (islands included)."""
     return share_within(mart, ["territory_code", "accommodation_category"], ["territory_code"])
 
 
+def category_share_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    return category_share_by_territory_of(_accommodation(spark, folder))
+
+
 CATEGORY_SHARE_BY_TERRITORY_SQL = _share_sql("territory_code, accommodation_category", "territory_code")
 
 
-def tourists_over_time(spark: SparkSession, folder: str) -> DataFrame:
+def tourists_over_time_of(mart: DataFrame) -> DataFrame:
     """Total tourists per quarter over the whole period."""
-    return sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "year", "quarter"])
+    return sum_by(mart, ["period_date", "year", "quarter"])
+
+
+def tourists_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    return tourists_over_time_of(_accommodation(spark, folder))
 
 
 TOURISTS_OVER_TIME_SQL = f"""
@@ -111,14 +138,17 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY ALL
 """
 
 
-def seasonality_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def seasonality_by_category_of(mart: DataFrame) -> DataFrame:
     """Each quarter's share of its year's tourists, per category."""
-    mart = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION)
     return share_within(
         mart, ["year", "quarter", "accommodation_category"], ["year", "accommodation_category"], share="season_pct"
     )
 
 
+def seasonality_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonality_by_category_of(_accommodation(spark, folder))
+
+
 SEASONALITY_BY_CATEGORY_SQL = f"""
 SELECT year, quarter, accommodation_category, CAST(sum(total_tourists) AS BIGINT) AS total_tourists,
   CASE WHEN sum(sum(total_tourists)) OVER (PARTITION BY year, accommodation_category) != 0
@@ -128,13 +158,13 @@ FROM ({MART_BY_ACCOMMODATION_SQL}) GROUP BY year, quarter, accommodation_categor
 """
 
 
-def _per_category_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["period_date", "accommodation_category"])
+def _per_category_quarter(mart: DataFrame) -> DataFrame:
+    return sum_by(mart, ["period_date", "accommodation_category"])
 
 
-def quarterly_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def quarterly_yoy_by_category_of(mart: DataFrame) -> DataFrame:
     """Change against the same quarter of the previous year, per category."""
-    per_quarter = _per_category_quarter(spark, folder).withColumns(
+    per_quarter = _per_category_quarter(mart).withColumns(
         {"_year": F.year("period_date"), "_quarter": F.quarter("period_date")}
     )
     changed = change_from_earlier(per_quarter, ["accommodation_category", "_quarter"], "_year")
@@ -143,6 +173,10 @@ def quarterly_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarterly_yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return quarterly_yoy_by_category_of(_accommodation(spark, folder))
+
+
 QUARTERLY_YOY_BY_CATEGORY_SQL = f"""
 WITH q AS (
   SELECT period_date, accommodation_category, CAST(sum(total_tourists) AS BIGINT) AS total_tourists
@@ -158,13 +192,17 @@ FROM q c LEFT JOIN q p
 """
 
 
-def trailing_four_quarter_total(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_four_quarter_total_of(mart: DataFrame) -> DataFrame:
     """Sum over each quarter and the three calendar quarters before it, per category."""
-    per_quarter = _per_category_quarter(spark, folder).withColumnRenamed("total_tourists", "quarter_total")
+    per_quarter = _per_category_quarter(mart).withColumnRenamed("total_tourists", "quarter_total")
     rolled = trailing_total(per_quarter, ["accommodation_category"])
     return rolled.select("accommodation_category", "period_date", "quarter_total", "trailing_total", "quarters_present")
 
 
+def trailing_four_quarter_total(spark: SparkSession, folder: str) -> DataFrame:
+    return trailing_four_quarter_total_of(_accommodation(spark, folder))
+
+
 TRAILING_FOUR_QUARTER_TOTAL_SQL = f"""
 WITH q AS (
   SELECT accommodation_category, period_date, CAST(sum(total_tourists) AS BIGINT) AS quarter_total
@@ -181,8 +219,12 @@ GROUP BY c.accommodation_category, c.period_date, c.quarter_total
 
 
 def recovery_vs_2019(spark: SparkSession, folder: str, base_year: int = 2019) -> DataFrame:
+    return recovery_vs_2019_of(_accommodation(spark, folder), base_year)
+
+
+def recovery_vs_2019_of(mart: DataFrame, base_year: int = 2019) -> DataFrame:
     """Tourists per quarter and category as an index of the same quarter of the base year."""
-    per_quarter = _per_category_quarter(spark, folder)
+    per_quarter = _per_category_quarter(mart)
     base = F.sum(F.when(F.year("period_date") == base_year, F.col("total_tourists"))).over(
         Window.partitionBy("accommodation_category", F.quarter("period_date"))
     )
@@ -204,10 +246,13 @@ FROM q c LEFT JOIN q b
 """
 
 
-def country_yoy(spark: SparkSession, folder: str) -> DataFrame:
+def country_yoy_of(mart: DataFrame) -> DataFrame:
     """Year-over-year change per country of residence code."""
-    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["country_code", "year"])
-    return change_from_earlier(per_year, ["country_code"], "year")
+    return change_from_earlier(sum_by(mart, ["country_code", "year"]), ["country_code"], "year")
+
+
+def country_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    return country_yoy_of(_accommodation(spark, folder))
 
 
 COUNTRY_YOY_SQL = f"""
@@ -224,8 +269,12 @@ FROM y c LEFT JOIN y p ON p.country_code = c.country_code AND p.year = c.year -
 
 
 def top_origin_countries(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return top_origin_countries_of(_accommodation(spark, folder), n)
+
+
+def top_origin_countries_of(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries of residence with most tourists in each year (a top-k report)."""
-    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION), ["year", "country_code"])
+    per_year = sum_by(mart, ["year", "country_code"])
     ranked = top_n(per_year, ["year"], [F.col("total_tourists").desc(), F.col("country_code").asc()], n)
     return ranked.select("year", F.col("rank").cast("int").alias("rank"), "country_code", "total_tourists")
 
@@ -248,7 +297,7 @@ def yearly_by_age_group_of(mart: DataFrame, sex: Iterable[str] | None = None) ->
 
 def yearly_by_age_group(spark: SparkSession, folder: str, sex: Iterable[str] | None = None) -> DataFrame:
     """Tourists per year and age group label, after the optional sex selector."""
-    return yearly_by_age_group_of(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), sex)
+    return yearly_by_age_group_of(_demographics(spark, folder), sex)
 
 
 YEARLY_BY_AGE_GROUP_SQL = f"""
@@ -258,8 +307,11 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY ALL
 
 
 def yearly_by_age_group_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly_by_age_group_pivot_of(_demographics(spark, folder))
+
+
+def yearly_by_age_group_pivot_of(mart: DataFrame) -> DataFrame:
     """One row per year with the two known bands side by side and all other bands together."""
-    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     code = F.col("age_group_code")
     return mart.groupBy("year").agg(
         conditional_sum("total_tourists", code == YOUNGER_BAND).alias("y16t44"),
@@ -278,8 +330,11 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY year
 
 
 def age_band_crossover(spark: SparkSession, folder: str) -> DataFrame:
+    return age_band_crossover_of(_demographics(spark, folder))
+
+
+def age_band_crossover_of(mart: DataFrame) -> DataFrame:
     """Per year, whether tourists aged 16 to 44 outnumber those aged 44 and over."""
-    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     code = F.col("age_group_code")
     per_year = mart.groupBy("year").agg(
         conditional_sum("total_tourists", code == YOUNGER_BAND).alias("younger"),
@@ -297,9 +352,13 @@ SELECT year, younger, older, younger > older AS younger_exceeds FROM (
 """
 
 
+def demographics_yoy_of(mart: DataFrame, sex: Iterable[str] | None = None) -> DataFrame:
+    """Change from the previous calendar year per age group label, after the optional sex selector."""
+    return change_from_earlier(yearly_by_age_group_of(mart, sex), ["age_group"], "year")
+
+
 def demographics_yoy(spark: SparkSession, folder: str, sex: Iterable[str] | None = None) -> DataFrame:
-    """Change from the previous calendar year per age group label."""
-    return change_from_earlier(yearly_by_age_group(spark, folder, sex), ["age_group"], "year")
+    return demographics_yoy_of(_demographics(spark, folder), sex)
 
 
 def _yoy_sql(segment: tuple[str, ...]) -> str:
@@ -322,19 +381,25 @@ FROM y c LEFT JOIN y p ON {on} AND p.year = c.year - 1
 DEMOGRAPHICS_YOY_SQL = _yoy_sql(("age_group",))
 
 
-def demographics_yoy_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+def demographics_yoy_by_sex_of(mart: DataFrame) -> DataFrame:
     """Change from the previous calendar year per sex and age group label."""
-    per_year = sum_by(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["year", "sex", "age_group"])
-    return change_from_earlier(per_year, ["sex", "age_group"], "year")
+    return change_from_earlier(sum_by(mart, ["year", "sex", "age_group"]), ["sex", "age_group"], "year")
+
+
+def demographics_yoy_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    return demographics_yoy_by_sex_of(_demographics(spark, folder))
 
 
 DEMOGRAPHICS_YOY_BY_SEX_SQL = _yoy_sql(("sex", "age_group"))
 
 
+def sex_age_distribution_of(mart: DataFrame, year: Iterable[int] | None = None) -> DataFrame:
+    """Each sex and age-group segment as a share of all tourists, after the year selector."""
+    return share_within(selector_filter(mart, {"year": year}), ["sex", "age_group"])
+
+
 def sex_age_distribution(spark: SparkSession, folder: str, year: Iterable[int] | None = None) -> DataFrame:
-    """Each sex and age-group segment as a share of all tourists."""
-    mart = selector_filter(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), {"year": year})
-    return share_within(mart, ["sex", "age_group"])
+    return sex_age_distribution_of(_demographics(spark, folder), year)
 
 
 SEX_AGE_DISTRIBUTION_SQL = f"""
@@ -345,12 +410,15 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY sex, age_group
 """
 
 
-def sex_age_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def sex_age_share_by_year_of(mart: DataFrame) -> DataFrame:
     """Each sex and age-group segment's share of its year's tourists."""
-    mart = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS)
     return share_within(mart, ["year", "sex", "age_group"], ["year"])
 
 
+def sex_age_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return sex_age_share_by_year_of(_demographics(spark, folder))
+
+
 SEX_AGE_SHARE_BY_YEAR_SQL = f"""
 SELECT year, sex, age_group, CAST(sum(total_tourists) AS BIGINT) AS total_tourists,
   CASE WHEN sum(sum(total_tourists)) OVER (PARTITION BY year) != 0
@@ -359,9 +427,13 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY year, sex, age_group
 """
 
 
-def demographic_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+def demographic_trend_by_quarter_of(mart: DataFrame) -> DataFrame:
     """Tourists per quarter for each sex and age-group code segment."""
-    return sum_by(mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS), ["period_date", "sex_code", "age_group_code"])
+    return sum_by(mart, ["period_date", "sex_code", "age_group_code"])
+
+
+def demographic_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return demographic_trend_by_quarter_of(_demographics(spark, folder))
 
 
 DEMOGRAPHIC_TREND_BY_QUARTER_SQL = f"""
@@ -372,17 +444,19 @@ FROM ({MART_BY_DEMOGRAPHICS_SQL}) GROUP BY ALL
 # --- Selectors and the income-level cube -------------------------------------
 
 
-def selector_values(spark: SparkSession, folder: str) -> DataFrame:
+def selector_values_of(accommodation_mart: DataFrame, demographics_mart: DataFrame) -> DataFrame:
     """The distinct non-NULL years, country names and sexes the drop-downs offer."""
-    accommodation = mart_detail_rows(spark, folder, MART_BY_ACCOMMODATION).selectExpr(
+    accommodation = accommodation_mart.selectExpr(
         "stack(2, 'year', CAST(year AS STRING), 'country_name', country_name) AS (selector, value)"
     )
-    demographics = mart_detail_rows(spark, folder, MART_BY_DEMOGRAPHICS).select(
-        F.lit("sex").alias("selector"), F.col("sex").alias("value")
-    )
+    demographics = demographics_mart.select(F.lit("sex").alias("selector"), F.col("sex").alias("value"))
     return accommodation.unionByName(demographics).where(F.col("value").isNotNull()).distinct()
 
 
+def selector_values(spark: SparkSession, folder: str) -> DataFrame:
+    return selector_values_of(_accommodation(spark, folder), _demographics(spark, folder))
+
+
 SELECTOR_VALUES_SQL = f"""
 SELECT DISTINCT 'year' AS selector, CAST(year AS VARCHAR) AS value FROM ({MART_BY_ACCOMMODATION_SQL}) WHERE year IS NOT NULL
 UNION
