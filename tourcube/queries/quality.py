@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourcube.operators.quality import (
     annual_vs_quarterly,
@@ -19,10 +20,13 @@ from tourcube.operators.quality import (
 )
 from tourcube.operators.quality import latest_figures as latest_rows
 from tourcube.plans.cleaning import clean_observations
-from tourcube.plans.cubes import ACCOMMODATIONS, CUBES
+from tourcube.plans.cubes import ACCOMMODATIONS, CUBES, MART_BY_ACCOMMODATION
+from tourcube.plans.marts import build_mart
+from tourcube.plans.staging import stage
 from tourcube.queries.tables import (
     CLEANED_ACCOMMODATIONS_SQL,
     LENIENT_LONG_SQL,
+    MART_BY_ACCOMMODATION_SQL,
     PERIOD_PARTS_SQL,
     cleaned_rows,
     read_table,
@@ -204,3 +208,15 @@ kept AS (
 )
 {CLEANED_ACCOMMODATIONS_SQL.replace("FROM tourist_accommodations WHERE", "FROM kept WHERE")}
 """
+
+
+def corrected_mart_by_accommodation(spark: SparkSession, folder: str, measure_code: str = "TURISTAS") -> DataFrame:
+    """The accommodation mart counting each cell once: latest figures of the tourist measure only."""
+    cleaned = clean_observations(latest_rows(read_table(spark, folder, ACCOMMODATIONS.name)))
+    tourists = cleaned.where(F.col("medidas_code") == measure_code)
+    return build_mart(stage(tourists, ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION)
+
+
+CORRECTED_MART_BY_ACCOMMODATION_SQL = MART_BY_ACCOMMODATION_SQL.replace(
+    f"({CLEANED_ACCOMMODATIONS_SQL})", f"(SELECT * FROM ({LATEST_FIGURES_SQL}) WHERE medidas_code = 'TURISTAS')"
+)
