@@ -2,9 +2,9 @@
 
 Statistical extracts store subtotals beside detail rows, deliver some rows
 twice, revise figures late and let label spellings drift. These reports
-make each of those visible. All are declarative aggregations; where two
-aggregation levels share a key prefix, the data is hash-partitioned once on
-that prefix so both levels run without a second shuffle.
+make each of those visible. All are declarative aggregations that combine
+rows on each task before they are shuffled, so a cell delivered any number
+of times costs the shuffle one row per task, never a hot partition.
 """
 
 from __future__ import annotations
@@ -33,12 +33,8 @@ def subtotal_reconciliation(
     One row per cell holding at least one '_T' row: published_total,
     detail_sum (0 without detail rows), difference and detail_types.
     """
-    per_code = (
-        drop_null_measure(cleaned, measure)
-        .repartition(*cell)
-        .groupBy(*cell, total_dimension)
-        .agg(F.sum(measure).alias("_value"))
-    )
+    # Partial sums per code on each task first; the per-cell level then sees one row per code.
+    per_code = drop_null_measure(cleaned, measure).groupBy(*cell, total_dimension).agg(F.sum(measure).alias("_value"))
     is_total = F.col(total_dimension) == TOTAL_CODE
     per_cell = per_code.groupBy(*cell).agg(
         F.sum(F.when(is_total, F.col("_value"))).alias("published_total"),
@@ -93,11 +89,12 @@ def duplicate_cells(
 ) -> DataFrame:
     """Cells delivered on more than one row: rows, distinct rows and distinct measure texts.
 
-    The rows are shuffled once, by cell; exact copies, per-value and per-cell
-    counts are then three aggregations within the same partitions.
+    Exact copies are counted first, partially on each task, so however often
+    a row was delivered it reaches the shuffle once per task. The distinct rows
+    are then partitioned once by cell, and the per-value and per-cell counts
+    run within those partitions.
     """
-    spread = raw.repartition(*cell)
-    copies = spread.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")).repartition(*cell)
     per_value = copies.groupBy(*cell, measure).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )
@@ -232,7 +229,9 @@ def latest_figures(
     broadcasts when they prove small.
     """
     is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
-    revised_keys = raw.where(is_revised).select(*[F.col(c).alias(f"_r_{c}") for c in cell]).distinct()
+    # Copies collapse on each task before any shuffle, so a much-repeated row is no hot key below.
+    distinct_rows = raw.distinct()
+    revised_keys = distinct_rows.where(is_revised).select(*[F.col(c).alias(f"_r_{c}") for c in cell]).distinct()
     on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cell])
-    unrevised = raw.where(~is_revised).join(revised_keys, on, "left_anti")
-    return unrevised.unionByName(raw.where(is_revised)).distinct()
+    unrevised = distinct_rows.where(~is_revised).join(revised_keys, on, "left_anti")
+    return unrevised.unionByName(distinct_rows.where(is_revised))
