@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SEPARATOR = 50256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FILE_IDS, BLOCK_IDS = 1 << 23, 1 << 18
-FILE_NUMBER = r"part-(\d+).*-c(\d+)"
+FILE_NUMBER = r"part-(\d+).*\.c(\d+)"
 
 
 @lru_cache(maxsize=2)
