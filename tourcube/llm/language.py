@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourcube.llm.sampling import hashed_sample
 from tourcube.llm.scratch import Scratch
 
 BUCKETS = 1 << 16
@@ -45,9 +46,9 @@ class TextModel:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = 4000, characters: int = 4000) -> TextModel:
-    """Fit the text model on at most ``rows`` labelled rows, chosen by hash, and ``characters`` of each."""
-    sample = labelled.where(F.col(label).isNotNull() & (F.trim(text) != "")).select(F.left(F.col(text), F.lit(characters)), F.col(label).cast("string"))
-    sample = sample.toDF("text", "label").orderBy(F.xxhash64("text"), "label").limit(rows).collect()
+    """Fit the text model on about ``rows`` labelled rows, chosen by hash, and ``characters`` of each."""
+    sample = labelled.select(F.left(F.col(text), F.lit(characters)).alias("text"), F.lower(F.col(label).cast("string")).alias("label"))
+    sample = hashed_sample(sample.where("label IS NOT NULL AND trim(text) != ''"), "text", rows).collect()
     return TextModel([r[0] for r in sample], [r[1] for r in sample])
 
 

@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tourcube.llm.sampling import hashed_sample
+
 BLOCK_BYTES, SLICE_BYTES, CACHED_WORDS = 1 << 20, 1 << 24, 500_000
 SAMPLE_DOCS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 1000, 10_000, 1 << 16
 BLOCKS = "range_no int, start long, doc_ids array<{id}>, n_tokens array<int>, offsets array<int>, frames binary, width int, dictionary_hash string"
@@ -87,12 +89,12 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end: int, text: str = "text") -> bytes:
-    """A dictionary for the ids of up to 1,000 documents, chosen by hash, and 10,000 characters of each.
+    """A dictionary for the ids of about 1,000 documents, chosen by hash, and 10,000 characters of each.
 
     Too few texts give an empty dictionary. It only makes files smaller and never changes what they hold.
     """
     sample = docs.where(F.length(text) > 0).select(F.left(F.col(text), F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    texts = [r[0] for r in sample.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).collect()]
+    texts = [r[0] for r in hashed_sample(sample, "text", SAMPLE_DOCS).collect()]
     encoder = load_encoder(tokenizer)
     ids = [np.append(i, end).astype(f"<u{encoder.width}").tobytes() for i in encoder.encode(pa.array(texts, pa.string()))] if texts else []
     try:
