@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tourcube.llm.sampling import hashed_sample
 
-BLOCK_BYTES, SLICE_BYTES, CACHED_WORDS = 1 << 20, 1 << 24, 500_000
+BLOCK_BYTES, SLICE_BYTES, CACHED_WORDS = 1 << 20, 1 << 23, 400_000
 SAMPLE_DOCS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 1000, 10_000, 1 << 16
 BLOCKS = "range_no int, start long, doc_ids array<{id}>, n_tokens array<int>, offsets array<int>, frames binary, width int, dictionary_hash string"
 
@@ -44,33 +45,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
         lists = pc.split_pattern(texts, " ")
         firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
         distinct, codes = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self._ids([f" {w}" for w in new])))
         table = [self.known[w] for w in distinct] + self._ids(pc.list_element(lists, 0).to_pylist())
         codes[firsts] = len(distinct) + np.arange(len(texts))  # the first word has no space before it
-        lengths = np.fromiter(map(len, table), np.int64, len(table))
+        if len(self.known) > CACHED_WORDS:
+            self.known = dict(zip(distinct, table))  # frequent words are in any slice and stay
+        lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
         starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
         ends = np.cumsum(sizes)
-        ids = np.concatenate(table)[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = np.frombuffer(b"".join(table), np.uint32)[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
         return np.split(ids, (ends - sizes)[firsts[1:]])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, r"[\s\v\x{85}\p{Z}]{2}").to_numpy(zero_copy_only=False)
         out = np.empty(len(texts), object)
-        for places, encode in ((np.flatnonzero(~whole), self._by_words), (np.flatnonzero(whole), lambda t: self._ids(t.to_pylist()))):
+        for places, encode in ((np.flatnonzero(~whole), self._by_words), (np.flatnonzero(whole), lambda t: [np.frombuffer(i, np.uint32) for i in self._ids(t.to_pylist())])):
             for place, ids in zip(places, encode(texts.take(pa.array(places))) if len(places) else ()):
                 out[place] = ids
         return list(out)
