@@ -59,7 +59,8 @@ def check_bytes(delivered: DataFrame, pairs: DataFrame, doc_id: str, norm: F.Col
     """Compare the texts behind each pair of equal digests; fails if any two differ."""
     sides = pairs.selectExpr("digest AS pair_digest", "explode(array(new_id, old_id)) AS pair_id").distinct()
     texts = delivered.select(F.col(doc_id).alias("id"), F.unhex(F.sha2(norm, 256)).alias("digest"), norm.alias("norm"))
-    both = texts.join(sides, (F.col("digest") == F.col("pair_digest")) & F.col("id").eqNullSafe(F.col("pair_id")))
+    # The pairs grow with the table, so both sides are shuffled at any size.
+    both = texts.join(sides.hint("merge"), (F.col("digest") == F.col("pair_digest")) & F.col("id").eqNullSafe(F.col("pair_id")))
     differ = both.groupBy("digest").agg((F.min("norm") != F.max("norm")).alias("differ")).where("differ")
     if differ.count():
         raise ValueError("different texts share a SHA-256 digest")
