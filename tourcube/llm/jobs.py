@@ -30,7 +30,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, by kind, with a digest of the places."""
     docs = read_table(spark, folder, "documents")
-    found = secrets.scan_secrets(docs, Scratch(spark, "secrets").path("ledger"))
+    scratch = Scratch(spark, "secrets")
+    found = secrets.scan_secrets(docs, scratch, scratch.path("ledger"))
     counts = [secrets.count_kind(F.col("spans"), i).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(secrets.RULES)]
     text = secrets.spans_text(F.col("spans"))
     return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))

@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourcube.llm.scratch import Scratch
+
 SPAN = "struct<start:int,kind_no:int,end:int,version:int>"
 
 
@@ -68,7 +70,7 @@ def read_ledger(versions: DataFrame, ledger: str) -> DataFrame:
     return entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("rules"), F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def scan_secrets(versions: DataFrame, ledger: str, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_secrets(versions: DataFrame, scratch: Scratch, ledger: str, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """Find the secrets in every version of every file.
 
     Texts are addressed by their SHA-256. The folder ``ledger`` records which rules, in which version,
@@ -90,6 +92,7 @@ def scan_secrets(versions: DataFrame, ledger: str, path: str = "doc_id", text: s
     current = F.array(*(F.lit(r.version) for r in rules))
     found = F.filter("spans", lambda s: s["version"] == F.get(current, s["kind_no"])).alias("spans")
     found = read_ledger(versions, ledger).where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), found)
+    found = scratch.keep(found, "found")  # as a table of its own, Spark can split the paths of a frequent text
     paths = rows.select("path", "blob").join(found, F.col("blob") == F.col("found_blob"), "left")
     return paths.select("path", F.array_sort(F.coalesce("spans", none)).alias("spans"))
 

@@ -102,7 +102,9 @@ def count_tokens(docs: DataFrame, path: str, ranks: str, doc_id: str = "doc_id",
     """
     write_token_files(docs, path, ranks, doc_id, text)
     number = F.concat_ws("-", *(F.regexp_extract("_metadata.file_name", FILE_NUMBER, i) for i in (1, 2)))
-    files = docs.sparkSession.read.schema("value string, kind string").text(path, wholetext=True)
+    files = docs.sparkSession.read.text(path, wholetext=True)
+    if "kind" not in files.columns:  # no documents, no files
+        files = files.withColumn("kind", F.lit(""))
     files = files.select(number.alias("file"), F.col("value").cast("binary").alias("content"), "kind")
     # A file of names ends with the separator's two bytes like any other.
     names = F.split(F.expr("substring(content, 1, length(content) - 2)").cast("string"), "\n")
