@@ -37,10 +37,10 @@ def period_quarter(code: str | Column = "time_period_code") -> Column:
 
 
 def period_date(code: str | Column = "time_period_code") -> Column:
-    """First day of the quarter; NULL unless the year parses and the quarter is 1 to 4."""
+    """First day of the quarter; NULL unless the year is 1 to 9999 and the quarter 1 to 4."""
     year, quarter = period_year(code), period_quarter(code)
     return F.when(
-        year.isNotNull() & quarter.between(1, 4),
+        year.between(1, 9999) & quarter.between(1, 4),
         F.make_date(year, quarter * 3 - 2, F.lit(1)),
     )
 

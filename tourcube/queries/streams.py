@@ -13,8 +13,11 @@ from tourcube.workdir import new_run_dir
 
 
 def _raw_stream(spark: SparkSession, folder: str):
-    schema = read_table(spark, folder, ACCOMMODATIONS.name).schema
-    return read_extract_stream(spark, folder, schema, file_glob=f"{ACCOMMODATIONS.name}.parquet")
+    """The extract as a stream of its files: those of its own folder, or the one file it is stored as."""
+    table, name = read_table(spark, folder, ACCOMMODATIONS.name), f"{ACCOMMODATIONS.name}.parquet"
+    if table.inputFiles()[0].endswith(f"/{name}"):
+        return read_extract_stream(spark, folder, table.schema, file_glob=name)
+    return read_extract_stream(spark, f"{folder.rstrip('/')}/{name}", table.schema)
 
 
 def stream_clean_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ what the catalog holds afterwards.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +42,17 @@ from tourcube.queries.tables import (
     read_table,
     staged_rows,
 )
-from tourcube.sources.warehouse import read_catalog_table, rows_per_month
+from tourcube.sources.warehouse import MART_NAMESPACE, RAW_NAMESPACE, STAGING_NAMESPACE, read_catalog_table, rows_per_month
 from tourcube.workdir import new_run_dir
 
 REPORT_SCHEMA = "table_name string, rows bigint, partition_field string, partition_unit string, cluster_fields string"
 
 
 def fresh_targets(spark: SparkSession) -> RefreshTargets:
-    """Lake and table storage under fresh folders of the shared work area, with the usual namespaces."""
-    return RefreshTargets(new_run_dir(spark, "lake"), new_run_dir(spark, "warehouse"))
+    """Storage and namespaces of this run alone, so that no run replaces the tables of another or of a refresh."""
+    run = uuid.uuid4().hex[:12]
+    names = (f"{namespace}_{run}" for namespace in (RAW_NAMESPACE, STAGING_NAMESPACE, MART_NAMESPACE))
+    return RefreshTargets(new_run_dir(spark, "lake"), new_run_dir(spark, "warehouse"), *names)
 
 
 def layout_report(spark: SparkSession, loaded: list[tuple[Cube, int]]) -> DataFrame:

@@ -1,10 +1,8 @@
 """The Parquet lake: one dataset per extract, one directory per year.
 
 Writes replace a dataset as a whole (static overwrite, whatever the session
-default). The cleaning write is map-only: each input split writes at most one
-file per year, and no shuffle of the whole dataset is spent on file sizes.
-The raw-table load that follows lays the rows out by month and clustering
-columns anyway; callers that want fewer, larger lake files pass ``rebalance``.
+default). Rows are shuffled by year first, and adaptive execution packs each year
+into well-sized files, so the number of files follows the size of the data.
 """
 
 from __future__ import annotations
@@ -18,19 +16,18 @@ class EmptyPrefixError(FileNotFoundError):
     """A lake prefix holds no Parquet file."""
 
 
-def write_year_partitioned(df: DataFrame, path: str, partition: str = "year", rebalance: bool = False) -> int:
+def write_year_partitioned(df: DataFrame, path: str, partition: str = "year", rebalance: bool = True) -> int:
     """Replace the dataset at ``path`` with ``df``, one directory per ``partition`` value.
 
     NULL values go to the default (null) partition directory. Returns the rows
-    written, counted while writing. ``rebalance`` adds a shuffle that lets
-    adaptive execution pack each year into well-sized files.
+    written, counted while writing. Without ``rebalance`` every input split writes
+    a file for each of its years: cheaper, but only for small data.
     """
     observation = Observation("lake_write")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if rebalance:
-        observed = observed.hint("rebalance", partition)
+    packed = df.hint("rebalance", partition) if rebalance else df
     (
-        observed.write.mode("overwrite")
+        packed.observe(observation, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition)
         .parquet(path)

@@ -10,6 +10,7 @@ directly as the partition column: a range filter on it prunes partitions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,13 +39,14 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
     """Replace ``table`` entirely with ``df`` stored at ``path``; returns the rows stored.
 
-    The row count is observed on the write itself, with no second scan.
+    The row count is observed on the write itself, after the shuffle, so tasks
+    that run again before it count nothing twice.
     """
     observation = Observation(f"store_{table}")
     (
-        df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .hint("rebalance", layout.partition_field)
+        df.hint("rebalance", layout.partition_field)
         .sortWithinPartitions(layout.partition_field, *layout.cluster_fields)
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .format("parquet")
         .option("partitionOverwriteMode", "static")
@@ -55,14 +57,33 @@ def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
     return int(observation.get["rows"])
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return re.sub("^file:/+", "/", described["data_type"]) if described else ""
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` ended: Spark leaves a marker file then."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def attach_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
-    """Register a table already stored at ``path`` when this session's catalog does not know it.
+    """Register the table stored at ``path``, unless this session's catalog has it from there.
 
     Lets a step running in a new application find what an earlier one stored;
-    the partition layout is discovered from the directories.
+    the partition layout is discovered from the directories. Fails when the
+    write of the table did not finish. A table of that name stored elsewhere is
+    forgotten by the catalog; its files stay.
     """
+    if not _is_complete(spark, path):
+        raise RuntimeError(f"the table at {path!r} is missing or was not written to its end")
     ensure_namespace(spark, namespace)
     qualified = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(qualified) and _location(spark, qualified) != re.sub("^file:/+", "/", path):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise RuntimeError(f"{qualified} exists and is not stored at {path!r}")
+        spark.sql(f"DROP TABLE {qualified}")
     if not spark.catalog.tableExists(qualified):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
