@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,17 +24,19 @@ from pyspark.sql import functions as F
 
 from tourcube.llm.sampling import hashed_sample
 
-BLOCK_BYTES, SLICE_BYTES, CACHED_WORDS = 1 << 20, 1 << 23, 400_000
+BLOCK_BYTES, SLICE_BYTES = 1 << 20, 1 << 23
+MARK, RUN_WORDS = "\x0b", 256
 SAMPLE_DOCS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 1000, 10_000, 1 << 16
 BLOCKS = "range_no int, start long, doc_ids array<{id}>, n_tokens array<int>, offsets array<int>, frames binary, width int, dictionary_hash string"
 
 
 class WordEncoder:
-    """The ids of whole texts by a byte-level BPE tokenizer, encoding each distinct word once.
+    """The ids of whole texts by a byte-level BPE tokenizer, encoding each distinct word of a batch once.
 
     Such a tokenizer never joins a space to the letters before it, so a text's ids are those of its
     words, each with the space before it. This fails only between two white-space characters: texts that
-    have some are encoded as a whole.
+    have some are encoded as a whole. Words are encoded in runs, each word ended by a vertical tab, whose
+    id then tells where the word's ids end; so texts that hold this character are encoded whole as well.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,34 +45,36 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        sign = self.tokenizer.id_to_token(self.mark)
+        if sum(sign in token for token in vocabulary) != 1:
+            raise ValueError(f"{path!r} joins the vertical tab to other characters")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
         lists = pc.split_pattern(texts, " ")
         firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
-        distinct, codes = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self._ids([f" {w}" for w in new])))
-        table = [self.known[w] for w in distinct] + self._ids(pc.list_element(lists, 0).to_pylist())
+        distinct, codes = words.dictionary, words.indices.to_numpy().copy()
         codes[firsts] = len(distinct) + np.arange(len(texts))  # the first word has no space before it
-        if len(self.known) > CACHED_WORDS:
-            self.known = dict(zip(distinct, table))  # frequent words are in any slice and stay
-        lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
+        runs = pa.ListArray.from_arrays(pa.array([*range(0, len(distinct), RUN_WORDS), len(distinct)], pa.int32()), distinct)
+        runs = [f" {run}{MARK}" for run in pc.binary_join(runs, f"{MARK} ").to_pylist()]
+        ids = np.concatenate(self._whole(runs + [f"{word}{MARK}" for word in pc.list_element(lists, 0).to_pylist()]))
+        marks = np.flatnonzero(ids == self.mark)
+        starts = np.append(0, marks[:-1] + 1)
+        sizes = (marks - starts)[codes]
         ends = np.cumsum(sizes)
-        ids = np.frombuffer(b"".join(table), np.uint32)[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return np.split(ids, (ends - sizes)[firsts[1:]])
+        return np.split(ids[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])], (ends - sizes)[firsts[1:]])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, r"[\s\v\x{85}\p{Z}]{2}").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, r"[\s\v\x{85}\p{Z}]{2}|\v").to_numpy(zero_copy_only=False)
         out = np.empty(len(texts), object)
-        for places, encode in ((np.flatnonzero(~whole), self._by_words), (np.flatnonzero(whole), lambda t: [np.frombuffer(i, np.uint32) for i in self._ids(t.to_pylist())])):
+        for places, encode in ((np.flatnonzero(~whole), self._by_words), (np.flatnonzero(whole), lambda t: self._whole(t.to_pylist()))):
             for place, ids in zip(places, encode(texts.take(pa.array(places))) if len(places) else ()):
                 out[place] = ids
         return list(out)
