@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tourcube.llm.sampling import hashed_sample
 
-BLOCK_BYTES, SLICE_BYTES = 1 << 20, 1 << 23
+BLOCK_BYTES, SLICE_BYTES = 1 << 20, 1 << 24
 MARK, RUN_WORDS = "\x0b", 256
 SAMPLE_DOCS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 1000, 10_000, 1 << 16
 BLOCKS = "range_no int, start long, doc_ids array<{id}>, n_tokens array<int>, offsets array<int>, frames binary, width int, dictionary_hash string"
