@@ -89,13 +89,14 @@ def duplicate_cells(
 ) -> DataFrame:
     """Cells delivered on more than one row: rows, distinct rows and distinct measure texts.
 
-    Exact copies are counted first, partially on each task, so however often
-    a row was delivered it reaches the shuffle once per task. The distinct rows
-    are then partitioned once by cell, and the per-value and per-cell counts
-    run within those partitions.
+    A row is told from others by its SHA-256, so no long column reaches a shuffle.
+    Each level (row, figure, cell) is summed on each task before it is shuffled:
+    a cell delivered any number of times, alike or not, is never a hot partition.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")).repartition(*cell)
-    per_value = copies.groupBy(*cell, measure).agg(
+    # JSON leaves NULL fields out, which keeps them apart from empty texts.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("_digest")
+    per_row = raw.select(*cell, measure, digest).groupBy(*cell, measure, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
+    per_value = per_row.groupBy(*cell, measure).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )
     per_cell = per_value.groupBy(*cell).agg(
@@ -198,14 +199,20 @@ def revised_cells(
 def suppression_by_territory(
     raw: DataFrame,
     table_name: str,
+    cell: Sequence[str],
     flag: str = "confidencialidad_observacion_en",
     confidential: str = "Confidential",
 ) -> DataFrame:
-    """Cells delivered and cells marked confidential per territory and year, with the percentage."""
+    """Cells delivered and cells marked confidential per territory and year, with the percentage.
+
+    A cell counts once however often it was delivered, and as confidential when
+    any of its rows is marked so. ``cell`` must hold the territory and period codes.
+    """
     is_confidential = F.coalesce(F.col(flag) == confidential, F.lit(False))
-    counted = raw.groupBy(
+    cells = raw.groupBy(*cell).agg(F.max(is_confidential).alias("_confidential"))
+    counted = cells.groupBy(
         F.lit(table_name).alias("table_name"), "territorio_code", period_year().alias("year")
-    ).agg(F.count(F.lit(1)).alias("cells"), F.count(F.when(is_confidential, F.lit(1))).alias("confidential"))
+    ).agg(F.count(F.lit(1)).alias("cells"), F.count_if("_confidential").alias("confidential"))
     return counted.withColumn("confidential_pct", F.lit(100.0) * F.col("confidential") / F.col("cells"))
 
 
@@ -220,18 +227,17 @@ def latest_figures(
     ),
     status: str = "estado_observacion_code",
     revised_code: str = "R",
+    measure: str = "obs_value",
 ) -> DataFrame:
-    """Raw rows without repeated deliveries and without figures that a revision replaced.
+    """One raw row per cell: a revised one if the cell has any, else one of the others.
 
-    Exact copies of a row are kept once; in a cell holding a revised row, only
-    the revised rows stay. The revised cells are found first and removed from
-    the other rows with a null-safe anti join, which adaptive execution
-    broadcasts when they prove small.
+    Where figures still conflict, the largest stays; rows that differ only in
+    other columns are ordered by their measure text and then by those columns in name order.
+    Each task keeps one row per cell before the only shuffle. Select the
+    columns needed beforehand, as all of ``raw`` are carried.
     """
     is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
-    # Copies collapse on each task before any shuffle, so a much-repeated row is no hot key below.
-    distinct_rows = raw.distinct()
-    revised_keys = distinct_rows.where(is_revised).select(*[F.col(c).alias(f"_r_{c}") for c in cell]).distinct()
-    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cell])
-    unrevised = distinct_rows.where(~is_revised).join(revised_keys, on, "left_anti")
-    return unrevised.unionByName(distinct_rows.where(is_revised))
+    others = sorted(set(raw.columns) - {*cell, measure})
+    best = F.max(F.struct(is_revised.alias("_revised"), lenient_long(measure).alias("_value"), measure, *others))
+    latest = raw.groupBy(*cell).agg(best.alias("_best"))
+    return latest.select(*[c if c in cell else F.col("_best").getField(c).alias(c) for c in raw.columns])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube.operators.columns import DEFAULT_RULES
 from tourcube.operators.quality import (
     annual_vs_quarterly,
     count_per_value,
@@ -20,7 +23,7 @@ from tourcube.operators.quality import (
 )
 from tourcube.operators.quality import latest_figures as latest_rows
 from tourcube.plans.cleaning import clean_observations
-from tourcube.plans.cubes import ACCOMMODATIONS, CUBES, MART_BY_ACCOMMODATION
+from tourcube.plans.cubes import ACCOMMODATIONS, CUBES, MART_BY_ACCOMMODATION, Cube
 from tourcube.plans.marts import build_mart
 from tourcube.plans.staging import stage
 from tourcube.queries.tables import (
@@ -31,9 +34,13 @@ from tourcube.queries.tables import (
     cleaned_rows,
     read_table,
 )
-from tourcube.sources.lake import replace_dataset
+from tourcube.sources.warehouse import ensure_namespace
 from tourcube.workdir import new_run_dir
 
+log = logging.getLogger(__name__)
+
+QUARANTINE_NAMESPACE = "tourism_quarantine"
+
 
 def subtotal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Published accommodation-type totals against the sum of their detail rows."""
@@ -113,19 +120,27 @@ FROM d GROUP BY ALL HAVING count(*) >= 2
 """
 
 
-def _quarantine(spark: SparkSession, folder: str, kind: str, predicate, column: str, alias: str) -> DataFrame:
-    root = new_run_dir(spark, f"quarantine-{kind}")
+def _quarantine(spark: SparkSession, folder: str, namespace: str | None, kind: str, predicate, column: str, alias: str) -> DataFrame:
+    """Store the rows that ``predicate`` holds for as ``<namespace>.<extract>_<kind>``, and count them per value.
+
+    Without a namespace the run takes one of its own; the log names each table.
+    """
+    root = new_run_dir(spark, "quarantine")
+    namespace = namespace or f"{QUARANTINE_NAMESPACE}_{uuid.uuid4().hex[:12]}"
+    ensure_namespace(spark, namespace)
     counts = []
     for cube in CUBES:
-        path = f"{root}/{cube.name}"
-        replace_dataset(read_table(spark, folder, cube.name).where(predicate), path)
-        counts.append(count_per_value(spark.read.parquet(path), cube.name, column, alias))
+        table = f"`{namespace}`.`{cube.name}_{kind}`"
+        rows = read_table(spark, folder, cube.name).where(predicate)
+        rows.write.mode("overwrite").format("parquet").option("path", f"{root}/{cube.name}_{kind}").saveAsTable(table)
+        log.info("rows of %s with bad values in %s are in the table %s", cube.name, column, table)
+        counts.append(count_per_value(spark.table(table), cube.name, column, alias))
     return reduce(DataFrame.unionByName, counts)
 
 
-def period_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write raw rows with an invalid period code to a quarantine dataset per extract; count per code."""
-    return _quarantine(spark, folder, "periods", invalid_period(), "time_period_code", "time_period_code")
+def period_quarantine(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Store raw rows with an invalid period code in a table ``<extract>_periods`` of ``namespace``; count per code."""
+    return _quarantine(spark, folder, namespace, "periods", invalid_period(), "time_period_code", "time_period_code")
 
 
 PERIOD_QUARANTINE_SQL = " UNION ALL ".join(
@@ -135,9 +150,9 @@ PERIOD_QUARANTINE_SQL = " UNION ALL ".join(
 )
 
 
-def measure_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write raw rows whose measure text is present but not a number to a quarantine dataset; count per text."""
-    return _quarantine(spark, folder, "measures", unparsable_measure(), "obs_value", "obs_value_text")
+def measure_quarantine(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Store raw rows whose measure text is not a number in a table ``<extract>_measures`` of ``namespace``; count per text."""
+    return _quarantine(spark, folder, namespace, "measures", unparsable_measure(), "obs_value", "obs_value_text")
 
 
 MEASURE_QUARANTINE_SQL = " UNION ALL ".join(
@@ -171,49 +186,56 @@ SELECT *, revised_value - earlier_value AS change FROM c WHERE earlier_rows > 0
 
 def suppression_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of delivered cells marked confidential per extract, territory and year."""
-    parts = [suppression_by_territory(read_table(spark, folder, cube.name), cube.name) for cube in CUBES]
+    parts = [suppression_by_territory(read_table(spark, folder, cube.name), cube.name, _cell(cube)) for cube in CUBES]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _cell(cube: Cube) -> list[str]:
+    return [*(f"{dimension}_code" for dimension in cube.dimensions), cube.period]
+
+
+def _cells_sql(cube: Cube) -> str:
+    cell = ", ".join(_cell(cube))
+    marked = "bool_or(coalesce(confidencialidad_observacion_en = 'Confidential', false))"
+    return f"(SELECT {cell}, {marked} AS marked FROM {cube.name} GROUP BY {cell})"
+
+
 SUPPRESSION_RATE_SQL = " UNION ALL ".join(
     f"""SELECT '{c.name}' AS table_name, territorio_code, _year AS year, count(*) AS cells,
-  count(*) FILTER (WHERE confidencialidad_observacion_en = 'Confidential') AS confidential,
-  CAST(100 * count(*) FILTER (WHERE confidencialidad_observacion_en = 'Confidential') AS DOUBLE) / count(*) AS confidential_pct
-FROM ({PERIOD_PARTS_SQL.format(source=c.name)}) GROUP BY territorio_code, _year"""
+  count(*) FILTER (WHERE marked) AS confidential, CAST(100 * count(*) FILTER (WHERE marked) AS DOUBLE) / count(*) AS confidential_pct
+FROM ({PERIOD_PARTS_SQL.format(source=_cells_sql(c))}) GROUP BY territorio_code, _year"""
     for c in CUBES
 )
 
 
+def _latest_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_table(spark, folder, ACCOMMODATIONS.name)
+    return clean_observations(latest_rows(raw.select(*DEFAULT_RULES.surviving(raw.columns), "estado_observacion_code")))
+
+
 def latest_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned accommodations cube with repeated deliveries and superseded figures removed."""
-    return clean_observations(latest_rows(read_table(spark, folder, ACCOMMODATIONS.name)))
+    """The cleaned accommodations cube with one row per cell: its latest figure."""
+    return _latest_cleaned(spark, folder)
 
 
 LATEST_FIGURES_SQL = f"""
-WITH raw AS (SELECT DISTINCT * FROM tourist_accommodations),
-revised AS (
-  SELECT DISTINCT territorio_code, pais_residencia_code, tipo_alojamiento_code, medidas_code, time_period_code
-  FROM raw WHERE estado_observacion_code = 'R'
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY territorio_code, pais_residencia_code, tipo_alojamiento_code, medidas_code, time_period_code
+    ORDER BY coalesce(estado_observacion_code = 'R', false) DESC,
+      {LENIENT_LONG_SQL.format(v='obs_value')} DESC NULLS LAST, obs_value DESC NULLS LAST,
+      estado_observacion_code DESC NULLS LAST, medidas_en DESC NULLS LAST, pais_residencia_en DESC NULLS LAST,
+      territorio_en DESC NULLS LAST, tipo_alojamiento_en DESC NULLS LAST) AS place
+  FROM tourist_accommodations
 ),
-kept AS (
-  SELECT r.* FROM raw r
-  WHERE coalesce(r.estado_observacion_code = 'R', false)
-     OR NOT EXISTS (
-       SELECT 1 FROM revised v
-       WHERE v.territorio_code IS NOT DISTINCT FROM r.territorio_code
-         AND v.pais_residencia_code IS NOT DISTINCT FROM r.pais_residencia_code
-         AND v.tipo_alojamiento_code IS NOT DISTINCT FROM r.tipo_alojamiento_code
-         AND v.medidas_code IS NOT DISTINCT FROM r.medidas_code
-         AND v.time_period_code IS NOT DISTINCT FROM r.time_period_code)
-)
+kept AS (SELECT * FROM ranked WHERE place = 1)
 {CLEANED_ACCOMMODATIONS_SQL.replace("FROM tourist_accommodations WHERE", "FROM kept WHERE")}
 """
 
 
 def corrected_mart_by_accommodation(spark: SparkSession, folder: str, measure_code: str = "TURISTAS") -> DataFrame:
     """The accommodation mart counting each cell once: latest figures of the tourist measure only."""
-    cleaned = clean_observations(latest_rows(read_table(spark, folder, ACCOMMODATIONS.name)))
-    tourists = cleaned.where(F.col("medidas_code") == measure_code)
+    tourists = _latest_cleaned(spark, folder).where(F.col("medidas_code") == measure_code)
     return build_mart(stage(tourists, ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION)
 
 

@@ -61,10 +61,3 @@ def cleaned_order(columns: list[str], partition: str = "year", before: str = "qu
 def partition_row_counts(df: DataFrame, partition: str = "year") -> DataFrame:
     """Rows stored per partition value; reads only file footers and directory names."""
     return df.groupBy(partition).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def replace_dataset(df: DataFrame, path: str) -> int:
-    """Replace the unpartitioned dataset at ``path`` with ``df``; returns the rows written."""
-    observation = Observation("dataset_write")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get["rows"])
