@@ -13,7 +13,7 @@ from tourcube.plans.staging import stage
 from tourcube.queries.tables import cleaned_rows, mart_rows, read_table
 from tourcube.sources.lake import read_lake_dataset
 from tourcube.streaming.extracts import read_extract_stream, start_cleaning_stream
-from tourcube.streaming.marts import start_mart_stream
+from tourcube.streaming.marts import read_streamed_mart, start_mart_stream
 from tourcube.workdir import new_run_dir
 
 
@@ -74,7 +74,7 @@ def test_mart_stream_matches_batch_mart(spark, small_folder):
     start_mart_stream(stream, mart_path, checkpoint).awaitTermination()
     move_in(source, 2)
     start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
-    stored = spark.read.parquet(mart_path).select(*MART_BY_ACCOMMODATION.columns)
+    stored = read_streamed_mart(spark, mart_path)
     assert rows_of(stored) == rows_of(mart_rows(spark, small_folder, MART_BY_ACCOMMODATION))
 
 
@@ -89,10 +89,27 @@ def test_mart_stream_updates_groups_already_stored(spark, small_folder):
     mart_path, checkpoint = f"{run}/mart", f"{run}/checkpoint"
     move_in(source, 0)
     start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
-    before = spark.read.parquet(mart_path).count()
+    before = read_streamed_mart(spark, mart_path).count()
     move_in(source, 1)
     start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
-    stored = spark.read.parquet(mart_path).select(*MART_BY_ACCOMMODATION.columns)
+    stored = read_streamed_mart(spark, mart_path)
     expected = build_mart(stage(clean_observations(raw.unionByName(late)), ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION)
     assert stored.count() == before
     assert rows_of(stored) == rows_of(expected)
+
+
+def test_mart_batch_stopped_after_its_write_is_replaced(spark, small_folder):
+    """Without the note that a batch ended, as after a stop, the batch runs again and counts once."""
+    raw, source = arriving_files(spark, small_folder, parts=2)
+    run = new_run_dir(spark, "stream-test")
+    mart_path, checkpoint = f"{run}/mart", f"{run}/checkpoint"
+    for i in range(2):
+        move_in(source, i)
+        start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
+    commits = f"{checkpoint.removeprefix('file:')}/commits"
+    os.rename(f"{commits}/1", f"{run.removeprefix('file:')}/commit-1")
+    if os.path.exists(f"{commits}/.1.crc"):
+        os.rename(f"{commits}/.1.crc", f"{run.removeprefix('file:')}/.commit-1.crc")
+    start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
+    assert os.path.exists(f"{commits}/1")
+    assert rows_of(read_streamed_mart(spark, mart_path)) == rows_of(mart_rows(spark, small_folder, MART_BY_ACCOMMODATION))

@@ -69,6 +69,25 @@ class HeaderRules:
 
 DEFAULT_RULES = HeaderRules()
 
+#: Extracts as the statistics office publishes them: upper-case names, languages after a hash sign.
+PUBLISHED_RULES = HeaderRules(
+    english_suffix="#en",
+    spanish_suffix="#es",
+    metadata_columns=(
+        "CONFIDENCIALIDAD_OBSERVACION#en",
+        "CONFIDENCIALIDAD_OBSERVACION#es",
+        "NOTAS_OBSERVACION",
+        "ESTADO_OBSERVACION#en",
+        "ESTADO_OBSERVACION#es",
+        "ESTADO_OBSERVACION_CODE",
+    ),
+)
+
+
+def rules_for(names: Iterable[str]) -> HeaderRules:
+    """The rules that fit a header, told by how it marks English labels."""
+    return PUBLISHED_RULES if any(n.endswith(PUBLISHED_RULES.english_suffix) for n in names) else DEFAULT_RULES
+
 
 def drop_columns(df: DataFrame, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:
     """Drop Spanish label columns and observation metadata; absent names are ignored."""

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourcube.operators.columns import rules_for
 from tourcube.plans.cleaning import clean_extract
 from tourcube.plans.cubes import CUBES, CUBES_BY_NAME, MARTS, Cube, Mart
 from tourcube.plans.marts import build_mart
@@ -108,7 +109,7 @@ def _clean_step(spark, sources, targets):
     for source in sources:
         cube = CUBES_BY_NAME[source.name]
         raw = spark.read.parquet(targets.raw_area(cube.name))
-        report.append(("lake", cube.name, clean_extract(raw, cube, targets.lake_dataset(cube.name))))
+        report.append(("lake", cube.name, clean_extract(raw, cube, targets.lake_dataset(cube.name), rules_for(raw.columns))))
     return report
 
 

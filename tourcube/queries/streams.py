@@ -8,7 +8,7 @@ from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
 from tourcube.queries.tables import read_table
 from tourcube.sources.lake import read_lake_dataset
 from tourcube.streaming.extracts import read_extract_stream, start_cleaning_stream
-from tourcube.streaming.marts import start_mart_stream
+from tourcube.streaming.marts import read_streamed_mart, start_mart_stream
 from tourcube.workdir import new_run_dir
 
 
@@ -33,4 +33,4 @@ def stream_mart_accommodation(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-mart")
     mart = f"{run}/mart/{MART_BY_ACCOMMODATION.name}"
     start_mart_stream(_raw_stream(spark, folder), mart, f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(mart).select(*MART_BY_ACCOMMODATION.columns)
+    return read_streamed_mart(spark, mart)

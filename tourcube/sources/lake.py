@@ -45,6 +45,8 @@ def read_lake_dataset(spark: SparkSession, prefix: str) -> DataFrame:
     try:
         df = spark.read.option("pathGlobFilter", "*.parquet").parquet(prefix)
     except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise EmptyPrefixError(f"no Parquet file under {prefix!r}") from err
     return df.select(*cleaned_order(df.columns))
 

@@ -2,5 +2,5 @@
 
 Both read extract files as they arrive in a folder and keep their progress in
 a checkpoint, so a stopped job restarts where it left off: the file sink's
-commit log and the aggregation state store make each row count exactly once.
+commit log, and a folder for each batch of the mart, make each row count exactly once.
 """

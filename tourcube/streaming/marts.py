@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,49 +12,6 @@ from tourcube.plans.marts import build_mart
 from tourcube.plans.staging import stage
 
 
-def _stored_mart(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_updated_groups(spark: SparkSession, updated: DataFrame, mart_path: str, mart: Mart) -> None:
-    """Replace the stored mart partitions that ``updated`` touches with their new contents.
-
-    ``updated`` holds the new running totals of the groups that changed. The
-    touched partitions are re-written as their stored rows minus the updated
-    groups, plus the updated groups; other partitions are left as they are.
-    Running this twice with the same input gives the same mart.
-    """
-    partition = mart.partition_field
-    # One value per quarter present in the batch: bounded by the period span, not by the data.
-    touched = [row[0] for row in updated.select(partition).distinct().collect()]
-    if not touched:
-        return
-    stored = _stored_mart(spark, mart_path)
-    merged = updated.select(*mart.columns)
-    if stored is not None:
-        same_group = reduce(
-            lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in mart.keys]
-        )
-        unchanged = (
-            stored.where(F.col(partition).isin(touched))
-            .alias("s")
-            .join(updated.select(*mart.keys).alias("u"), same_group, "left_anti")
-            .select(*mart.columns)
-        )
-        # Cut the lineage to the stored files before they are overwritten.
-        merged = unchanged.unionByName(merged).checkpoint(eager=True)
-    (
-        merged.sortWithinPartitions(partition, *mart.cluster_fields)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(mart_path)
-    )
-
-
 def start_mart_stream(
     raw_stream: DataFrame,
     mart_path: str,
@@ -66,24 +20,25 @@ def start_mart_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Clean, stage and sum arriving rows into the mart, updating the stored mart after each batch.
-
-    The running sums live in the checkpointed state store, keyed by the
-    mart's grouping keys; there is no watermark, so late revised rows add to
-    their groups whenever they arrive. Each batch emits only the groups it
-    changed (update mode) and re-writes only the quarter partitions holding
-    them, so a batch costs what it touches, not the whole mart. A batch
-    re-run after a restart writes the same result.
+    """Clean, stage and sum arriving rows, storing the sums of each batch in a folder of its own.
+
+    A batch costs what it holds, whatever the mart's size, and no sums are kept
+    in memory between batches. The folder is named by the batch's number, so a
+    batch that was stopped and runs again replaces its own sums and nothing else.
+    Late revised rows add to their groups whenever they arrive. Read the mart
+    with :func:`read_streamed_mart`. ``mart_path`` and ``checkpoint`` belong
+    together: a new checkpoint numbers its batches from 0 and needs a new path.
     """
-    sums = build_mart(stage(clean_observations(raw_stream), mart.cube.staging), mart)
+    rows = stage(clean_observations(raw_stream), mart.cube.staging)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.persist()
-        try:
-            merge_updated_groups(batch.sparkSession, updated, mart_path, mart)
-        finally:
-            updated.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        build_mart(batch, mart).write.mode("overwrite").parquet(f"{mart_path}/batch={batch_id}")
 
-    writer = sums.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
     return writer.start()
+
+
+def read_streamed_mart(spark: SparkSession, mart_path: str, mart: Mart = MART_BY_ACCOMMODATION) -> DataFrame:
+    """The mart's rows: the sums of all batches added up."""
+    return spark.read.parquet(mart_path).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total)).select(*mart.columns)
