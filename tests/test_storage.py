@@ -17,7 +17,7 @@ from tourcube.queries.tables import cleaned_rows, mart_rows
 from tourcube.plans.refresh import load_raw_table
 from tourcube.queries.warehouse import fresh_targets, store_mart_from
 from tourcube.sources.lake import EmptyPrefixError, read_lake_dataset, write_year_partitioned
-from tourcube.sources.warehouse import read_catalog_table, store_table
+from tourcube.sources.warehouse import Layout, attach_table, ensure_namespace, read_catalog_table, store_table
 from tourcube.workdir import new_run_dir
 
 
@@ -60,10 +60,10 @@ def test_raw_table_layout_and_rerun_in_new_session(spark, small_folder):
     layout = ACCOMMODATIONS.layout
     assert rows == cleaned.count()
     table_dir = local(targets.table_path(targets.raw_namespace, ACCOMMODATIONS.name))
-    parts = sorted(os.path.basename(d) for d in glob.glob(table_dir + "/period_date=*"))
+    parts = sorted(os.path.basename(d) for d in glob.glob(table_dir + "/version-*/period_date=*"))
     assert "period_date=__HIVE_DEFAULT_PARTITION__" in parts and "period_date=2018-01-01" in parts
     assert len(parts) == 33
-    some_file = sorted(glob.glob(table_dir + "/period_date=2019-04-01/*.parquet"))[0]
+    some_file = sorted(glob.glob(table_dir + "/version-*/period_date=2019-04-01/*.parquet"))[0]
     keys = pq.read_table(some_file, columns=list(layout.cluster_fields)).to_pylist()
     ordered = [tuple("" if v is None else v for v in k.values()) for k in keys]
     assert ordered == sorted(ordered)
@@ -103,6 +103,18 @@ def test_mart_store_replaces_table(spark, small_folder):
     assert {r.year for r in spark.table(table).select("year").distinct().collect()} == {2019}
 
 
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id", "DATE'2020-01-01' AS period_date")
+    ensure_namespace(spark, "failed_write_test")
+    store_table(rows, "`failed_write_test`.`numbers`", str(tmp_path / "numbers"), Layout())
+    broken = rows.selectExpr("IF(id = 5, raise_error('made to fail'), id) AS id", "period_date")
+    with pytest.raises(Exception, match="made to fail"):
+        store_table(broken, "`failed_write_test`.`numbers`", str(tmp_path / "numbers"), Layout())
+    assert spark.table("failed_write_test.numbers").count() == 6
+    spark.sql("DROP TABLE failed_write_test.numbers")
+    assert spark.table(attach_table(spark, "failed_write_test", "numbers", str(tmp_path / "numbers"))).count() == 6
+
+
 def test_view_follows_reloaded_table(spark, small_folder):
     targets = fresh_targets(spark)
     lake = targets.lake_dataset(ACCOMMODATIONS.name)

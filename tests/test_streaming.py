@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -11,7 +12,7 @@ from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
 from tourcube.plans.marts import build_mart
 from tourcube.plans.staging import stage
 from tourcube.queries.tables import cleaned_rows, mart_rows, read_table
-from tourcube.sources.lake import read_lake_dataset
+from tourcube.sources.lake import read_lake_dataset, write_year_partitioned
 from tourcube.streaming.extracts import read_extract_stream, start_cleaning_stream
 from tourcube.streaming.marts import read_streamed_mart, start_mart_stream
 from tourcube.workdir import new_run_dir
@@ -36,6 +37,14 @@ def move_in(source: str, i: int) -> None:
             os.rename(f"{base}/part-{i}/{name}", f"{base}/in/{i}-{name}")
 
 
+def forget_commit(checkpoint: str, batch: int) -> None:
+    """Take away the note that a batch ended, as if the stream had stopped before writing it."""
+    base = checkpoint.removeprefix("file:")
+    for name in (f"{batch}", f".{batch}.crc"):
+        if os.path.exists(f"{base}/commits/{name}"):
+            os.rename(f"{base}/commits/{name}", f"{base}/forgotten-{name}")
+
+
 def wait_for_batches(query, n: int, timeout: float = 120) -> None:
     end = time.time() + timeout
     while time.time() < end:
@@ -64,6 +73,28 @@ def test_cleaning_stream_survives_stop_and_restart(spark, small_folder):
     assert rows_of(read_lake_dataset(spark, lake)) == rows_of(cleaned_rows(spark, small_folder, ACCOMMODATIONS))
 
 
+def test_cleaning_stream_adds_to_a_lake_once(spark, small_folder):
+    """Rows written by a batch job stay visible, and a batch that runs again after a stop adds nothing."""
+    raw, source = arriving_files(spark, small_folder, parts=2)
+    run = new_run_dir(spark, "stream-test")
+    lake, checkpoint = f"{run}/lake", f"{run}/checkpoint"
+    write_year_partitioned(clean_observations(spark.read.parquet(f"{source}/part-0")), lake)
+    lake_files = f"{lake.removeprefix('file:')}/year=2019/*.parquet"
+    written_by_batch_job = set(glob.glob(lake_files))
+    move_in(source, 1)
+    start_cleaning_stream(read_extract_stream(spark, f"{source}/in", raw.schema), lake, checkpoint).awaitTermination()
+    expected = rows_of(cleaned_rows(spark, small_folder, ACCOMMODATIONS))
+    assert rows_of(read_lake_dataset(spark, lake)) == expected
+
+    # As after a stop in the middle: one file is not moved yet, and nothing notes that the batch ended.
+    moved = (set(glob.glob(lake_files)) - written_by_batch_job).pop()
+    os.rename(moved, f"{checkpoint.removeprefix('file:')}/cleaned/0/year=2019/{os.path.basename(moved)}")
+    forget_commit(checkpoint, 0)
+    assert rows_of(read_lake_dataset(spark, lake)) != expected
+    start_cleaning_stream(read_extract_stream(spark, f"{source}/in", raw.schema), lake, checkpoint).awaitTermination()
+    assert rows_of(read_lake_dataset(spark, lake)) == expected
+
+
 def test_mart_stream_matches_batch_mart(spark, small_folder):
     raw, source = arriving_files(spark, small_folder, parts=3)
     run = new_run_dir(spark, "stream-test")
@@ -106,10 +137,7 @@ def test_mart_batch_stopped_after_its_write_is_replaced(spark, small_folder):
     for i in range(2):
         move_in(source, i)
         start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
-    commits = f"{checkpoint.removeprefix('file:')}/commits"
-    os.rename(f"{commits}/1", f"{run.removeprefix('file:')}/commit-1")
-    if os.path.exists(f"{commits}/.1.crc"):
-        os.rename(f"{commits}/.1.crc", f"{run.removeprefix('file:')}/.commit-1.crc")
+    forget_commit(checkpoint, 1)
     start_mart_stream(read_extract_stream(spark, f"{source}/in", raw.schema), mart_path, checkpoint).awaitTermination()
-    assert os.path.exists(f"{commits}/1")
+    assert os.path.exists(f"{checkpoint.removeprefix('file:')}/commits/1")
     assert rows_of(read_streamed_mart(spark, mart_path)) == rows_of(mart_rows(spark, small_folder, MART_BY_ACCOMMODATION))

@@ -11,11 +11,15 @@ directly as the partition column: a range filter on it prunes partitions.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube.sources.files import complete_folders
+
 RAW_NAMESPACE = "tourism_raw"
 STAGING_NAMESPACE = "tourism_staging"
 MART_NAMESPACE = "tourism_mart"
@@ -37,56 +41,60 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
-    """Replace ``table`` entirely with ``df`` stored at ``path``; returns the rows stored.
+    """Replace ``table`` entirely with ``df``, stored as a new version below ``path``; returns the rows stored.
 
-    The row count is observed on the write itself, after the shuffle, so tasks
-    that run again before it count nothing twice.
+    Readers have the earlier version until the new one is complete, also when a write stops midway. Earlier
+    versions stay in storage, as queries may still read them. The row count is observed on the write
+    itself, after the shuffle, so tasks that run again before it count nothing twice.
     """
+    version = f"{path}/version-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
     observation = Observation(f"store_{table}")
     (
         df.hint("rebalance", layout.partition_field)
         .sortWithinPartitions(layout.partition_field, *layout.cluster_fields)
         .observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("partitionOverwriteMode", "static")
-        .option("path", path)
-        .partitionBy(layout.partition_field)
-        .saveAsTable(table)
+        .write.partitionBy(layout.partition_field)
+        .parquet(version)
     )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    _point_table(df.sparkSession, table, version, f"({columns}) USING parquet PARTITIONED BY (`{layout.partition_field}`)")
     return int(observation.get["rows"])
 
 
+def _point_table(spark: SparkSession, table: str, location: str, definition: str = "USING parquet") -> None:
+    """Make ``table`` the data at ``location``; its partitions are known before it takes the name."""
+    namespace, name = table.replace("`", "").split(".")
+    qualified, incoming = f"`{namespace}`.`{name}`", f"`{namespace}`.`{name}_{uuid.uuid4().hex[:12]}`"
+    replaces = spark.catalog.tableExists(qualified)
+    if replaces and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+        raise RuntimeError(f"{qualified} exists and is not a table over files at a path of its own")
+    spark.sql(f"CREATE TABLE {incoming} {definition} LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
+    if replaces:
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"ALTER TABLE {incoming} RENAME TO {qualified}")
+
+
 def _location(spark: SparkSession, table: str) -> str:
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
     return re.sub("^file:/+", "/", described["data_type"]) if described else ""
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last write to ``path`` ended: Spark leaves a marker file then."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
-
-
 def attach_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
-    """Register the table stored at ``path``, unless this session's catalog has it from there.
+    """Register the latest complete version of the table stored at ``path``, unless the catalog has it.
 
     Lets a step running in a new application find what an earlier one stored;
-    the partition layout is discovered from the directories. Fails when the
-    write of the table did not finish. A table of that name stored elsewhere is
-    forgotten by the catalog; its files stay.
+    the partition layout is discovered from the directories. A table without
+    versions is taken as it is. Fails when no write of the table was finished. A table of
+    that name stored elsewhere is forgotten by the catalog; its files stay.
     """
-    if not _is_complete(spark, path):
+    complete = complete_folders(spark, f"{path}/version-*") or complete_folders(spark, path)
+    if not complete:
         raise RuntimeError(f"the table at {path!r} is missing or was not written to its end")
     ensure_namespace(spark, namespace)
     qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(qualified) and _location(spark, qualified) != re.sub("^file:/+", "/", path):
-        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise RuntimeError(f"{qualified} exists and is not stored at {path!r}")
-        spark.sql(f"DROP TABLE {qualified}")
-    if not spark.catalog.tableExists(qualified):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    if not spark.catalog.tableExists(qualified) or _location(spark, qualified) != re.sub("^file:/+", "/", complete[-1]):
+        _point_table(spark, qualified, complete[-1])
     return qualified
 
 

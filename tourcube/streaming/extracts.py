@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tourcube.operators.columns import DEFAULT_RULES, HeaderRules
 from tourcube.plans.cleaning import clean_observations
 from tourcube.sources.extracts import CSV_OPTIONS
+from tourcube.sources.files import complete_folders, move_partition_files
+from tourcube.sources.lake import write_year_partitioned
 
 
 def read_extract_stream(
@@ -43,18 +45,19 @@ def start_cleaning_stream(
 ) -> StreamingQuery:
     """Clean each micro-batch as the batch job does and append it to the year-partitioned lake.
 
-    The file sink records committed files in ``_spark_metadata``; readers of
-    the lake see only those, and a restart from ``checkpoint`` neither
-    repeats nor loses a batch. Late rows are cleaned like any other: there is
-    no watermark, as cleaning keeps no state.
+    Rows that the lake already holds stay, whoever wrote them. A batch is first written
+    below ``checkpoint``, then its files are moved into the lake's year folders. After a stop, a batch
+    that was written to its end is not written again and only the files left are moved, so no row is lost or
+    doubled. ``checkpoint`` and ``lake_path`` must be on one file system. Late rows are
+    cleaned like any other: there is no watermark, as cleaning keeps no state.
     """
-    writer = (
-        clean_observations(raw_stream, rules)
-        .writeStream.format("parquet")
-        .option("path", lake_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year")
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{checkpoint}/cleaned/{batch_id}"
+        if not complete_folders(spark, staged):
+            write_year_partitioned(batch, staged)
+        move_partition_files(spark, staged, lake_path)
+
+    writer = clean_observations(raw_stream, rules).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
     return writer.start()

@@ -10,6 +10,7 @@ from tourcube.plans.cleaning import clean_observations
 from tourcube.plans.cubes import MART_BY_ACCOMMODATION, Mart
 from tourcube.plans.marts import build_mart
 from tourcube.plans.staging import stage
+from tourcube.sources.files import complete_folders
 
 
 def start_mart_stream(
@@ -40,5 +41,8 @@ def start_mart_stream(
 
 
 def read_streamed_mart(spark: SparkSession, mart_path: str, mart: Mart = MART_BY_ACCOMMODATION) -> DataFrame:
-    """The mart's rows: the sums of all batches added up."""
-    return spark.read.parquet(mart_path).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total)).select(*mart.columns)
+    """The mart's rows: the sums of all complete batches added up."""
+    batches = complete_folders(spark, f"{mart_path}/batch=*")
+    if not batches:
+        raise FileNotFoundError(f"no complete batch under {mart_path!r}")
+    return spark.read.parquet(*batches).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total)).select(*mart.columns)
