@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tourcube.llm.scratch import Scratch
 
+#: Templates and notices are often on only a few percent of a site's pages, ordinary lines on far fewer than one in a thousand.
+RATIO = 0.001
+
 
 def _line_keys(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
 
 
 def boilerplate_lines(
-    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5
+    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5
 ) -> DataFrame:
     """Per site, the hashes of the lines found on more than ``ratio`` of its pages.
 
@@ -33,7 +36,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5
+    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5
 ) -> DataFrame:
     """Drop every site's boilerplate lines from its pages; adds ``dropped_lines``, their number.
 
