@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourcube.llm.sampling import hashed_sample
+from tourcube.llm.sampling import sample_of_each
 from tourcube.llm.scratch import Scratch
 
 BUCKETS = 1 << 16
@@ -45,11 +45,14 @@ class TextModel:
         return (total * TRIGRAM_WEIGHT).tolist()
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = 4000, characters: int = 4000) -> TextModel:
-    """Fit the text model on about ``rows`` labelled rows, chosen by hash, and ``characters`` of each."""
+def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = 1000, characters: int = 4000) -> TextModel:
+    """Fit the text model on about ``rows`` distinct texts of each label, chosen by hash, and ``characters`` of each.
+
+    A label with fewer texts gives all it has, so every label is learnt, however rare it is in the table.
+    """
     sample = labelled.select(F.left(F.col(text), F.lit(characters)).alias("text"), F.lower(F.col(label).cast("string")).alias("label"))
-    sample = hashed_sample(sample.where("label IS NOT NULL AND trim(text) != ''"), "text", rows).collect()
-    return TextModel([r[0] for r in sample], [r[1] for r in sample])
+    sample = sample_of_each(sample.where("label IS NOT NULL AND trim(text) != ''"), "label", "text", rows).collect()
+    return TextModel([r["text"] for r in sample], [r["label"] for r in sample])
 
 
 def _posterior(scores: Column) -> Column:
