@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,7 +59,7 @@ class Snapshot:
 
 def check_bytes(delivered: DataFrame, pairs: DataFrame, doc_id: str, norm: F.Column) -> None:
     """Compare the texts behind each pair of equal digests; fails if any two differ."""
-    sides = pairs.selectExpr("digest AS pair_digest", "explode(array(new_id, old_id)) AS pair_id").distinct()
+    sides = pairs.selectExpr("digest AS pair_digest", "explode(array(new.best.doc_id, old.best.doc_id)) AS pair_id").distinct()
     texts = delivered.select(F.col(doc_id).alias("id"), F.unhex(F.sha2(norm, 256)).alias("digest"), norm.alias("norm"))
     # The pairs grow with the table, so both sides are shuffled at any size.
     both = texts.join(sides.hint("merge"), (F.col("digest") == F.col("pair_digest")) & F.col("id").eqNullSafe(F.col("pair_id")))
@@ -66,13 +68,17 @@ def check_bytes(delivered: DataFrame, pairs: DataFrame, doc_id: str, norm: F.Col
         raise ValueError("different texts share a SHA-256 digest")
 
 
+def _side(delivery: int, name: str) -> F.Column:
+    return F.struct(F.lit(delivery).alias("delivery"), "best", "group_size").alias(name)
+
+
 def exact_duplicates(delivered: DataFrame, scratch: Scratch, doc_id: str = "doc_id", text: str = "text", delivery: str = "delivery") -> DataFrame:
     """Find equal texts in a table of deliveries numbered from 0.
 
     Texts are equal when they are the same without ASCII white space; NULL counts as empty. Each delivery is
     grouped by digest for itself. Its digests are then screened against the snapshots of the deliveries
     before it; what passes a filter is looked up in the snapshot's buckets, and the bytes of both texts
-    are compared before the groups are joined.
+    are compared before the groups are joined. A text that no filter lets through keeps its delivery's group.
 
     Returns a row for each row: ``doc_id, keep_id, group_size, kept, text_sha256``. The row with the most
     code points stays, then that of the smallest id (NULL last). Of repeated rows with one id, all are kept.
@@ -85,21 +91,28 @@ def exact_duplicates(delivered: DataFrame, scratch: Scratch, doc_id: str = "doc_
     rows = scratch.keep(rows, "digests")
     numbers = sorted(r[0] for r in rows.select("delivery").distinct().collect())
     snapshots: list[Snapshot] = []
+    checked: list[DataFrame] = []
     for number in numbers:
         groups = scratch.keep(text_groups(rows.where(F.col("delivery") == number)), f"new-{number}")
         for place, snapshot in enumerate(snapshots):
             passed = snapshot.screen(groups)
-            pairs = groups.join(passed, "digest", "left_semi").select("digest", F.col("best.doc_id").alias("new_id"))
-            pairs = pairs.join(snapshot.groups.select("digest", F.col("best.doc_id").alias("old_id")), "digest")
-            check_bytes(delivered, scratch.keep(pairs, f"pairs-{number}-{place}"), doc_id, norm)
+            pairs = groups.join(passed, "digest", "left_semi").select("digest", _side(number, "new"))
+            pairs = pairs.join(snapshot.groups.select("digest", _side(numbers[place], "old")), "digest")
+            pairs = scratch.keep(pairs, f"pairs-{number}-{place}")
+            check_bytes(delivered, pairs, doc_id, norm)
+            checked.append(pairs)
         snapshots.append(Snapshot(groups, scratch, f"snapshot-{number}"))
     if not snapshots:
         return rows.selectExpr("doc_id", "doc_id AS keep_id", "0L AS group_size", "true AS kept", "'' AS text_sha256")
-    every = snapshots[0].groups
-    for snapshot in snapshots[1:]:
-        every = every.union(snapshot.groups)
-    merged = every.groupBy("digest").agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
-    merged = scratch.keep(merged.select("digest", F.col("best.doc_id").alias("keep_id"), "group_size"), "merged")
-    return rows.join(merged, "digest").select(
+    own = [snapshot.groups.withColumn("delivery", F.lit(number)) for number, snapshot in zip(numbers, snapshots)]
+    merged = reduce(DataFrame.union, own)
+    if checked:
+        sides = reduce(DataFrame.union, checked).select("digest", F.explode(F.array("new", "old")).alias("side")).distinct()
+        joined = sides.groupBy("digest").agg(F.min("side.best").alias("joined_best"), F.sum("side.group_size").alias("joined_size"))
+        # The joined groups grow with the table, so both sides are shuffled at any size.
+        merged = merged.join(joined.hint("merge"), "digest", "left")
+        merged = merged.select("delivery", "digest", F.coalesce("joined_best", "best").alias("best"), F.coalesce("joined_size", "group_size").alias("group_size"))
+    merged = scratch.keep(merged.select("delivery", "digest", F.col("best.doc_id").alias("keep_id"), "group_size"), "merged")
+    return rows.join(merged, ["delivery", "digest"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
