@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.llm import embedding_dedup, exact_dedup, language, line_dedup, mixing, packing, secrets, simhash, token_files, token_store
+from tourcube.llm import embedding_dedup, exact_dedup, language, line_dedup, mixing, packing, quality_rules, secrets, simhash, token_files, token_store, word_runs
 from tourcube.llm.scratch import Scratch
 from tourcube.queries.tables import read_table
 
@@ -78,3 +78,24 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that more than one in a thousand of their source's documents share."""
     docs = line_dedup.drop_boilerplate_lines(read_table(spark, folder, "documents"), Scratch(spark, "lines"))
     return docs.select("doc_id", "text", "dropped_lines")
+
+
+def repeated_passages_of(docs: DataFrame) -> DataFrame:
+    """How many passages of each text repeat themselves over and over, the longest, and digests of all and of what else there is."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * longest.length div longest.period").alias("exponent_milli")
+    return found.select("doc_id", "n_runs", "longest.*", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document measures, whether it is too short or repetitive, and whether it passes all quality rules."""
+    judged = quality_rules.judge_texts(read_table(spark, folder, "documents"))
+    base_failed = F.arrays_overlap("failed", F.array(F.lit("short"), F.lit("repetitive")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed")
