@@ -34,7 +34,7 @@ def test_verdicts(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
     failed = {r["doc_id"]: r["failed"] for r in judge_texts(docs).collect()}
     assert failed[1] == failed[8] == []
-    assert failed[2] == ["short"] and failed[3] == ["short", "word_length", "stop_words"]
+    assert failed[2] == ["short", "stop_words"] and failed[3] == ["short", "word_length", "stop_words"]
     assert "repetitive" in failed[4] and "symbols" in failed[5] and failed[6] == ["symbols", "stop_words"] and failed[7] == ["line_copies"]
     own = judge_texts(docs, rules=[Rule("long", "n_words", most=10)])
     assert {r["doc_id"] for r in own.where("kept").collect()} == {2, 3}
