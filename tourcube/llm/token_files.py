@@ -7,19 +7,20 @@ separator id. Files may be gzipped.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEPARATOR = 50256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FILE_IDS, BLOCK_IDS = 1 << 23, 1 << 18
-FILE_NUMBER = r"part-(\d+).*\.c(\d+)"
 
 
 @lru_cache(maxsize=2)
@@ -31,36 +32,35 @@ def load_ranks(path: str) -> tiktoken.Encoding:
 
 
 def write_token_files(docs: DataFrame, path: str, ranks: str, doc_id: str = "doc_id", text: str = "text") -> None:
-    """Write the ids of every text below ``path/kind=tokens``, in files of about 16 MB.
+    """Write the ids of every text below ``path/kind=tokens``, in files of about 16 MB, each in a folder ``file=<name>``.
 
-    Beside each file stands one of the same number below ``path/kind=names`` with its documents' ids, one a
-    line. A NULL text is a document without tokens.
+    Under the same name, ``path/kind=names`` has a file with its documents' ids, one a line as JSON. A NULL
+    text is a document without tokens.
     """
 
-    def record(kind: str, parts: list[bytes], glue: bytes) -> pa.RecordBatch:
-        return pa.record_batch({"value": pa.array([glue.join(parts)], pa.binary()), "kind": [kind]})
+    def files(file: str, names: list[str], parts: list[bytes], mark: bytes) -> pa.RecordBatch:
+        values = pa.array(["\n".join(names).encode(), mark.join(parts)], pa.binary())
+        return pa.record_batch({"value": values, "kind": ["names", "tokens"], "file": [file, file]})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, mark = load_ranks(ranks).encode_to_numpy, SEPARATOR.to_bytes(2, "little")
-        names, parts, size = [], [], 0
+        task, number, names, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             for name, text in zip(batch["name"], batch["text"]):
-                names.append((name.as_py() or "").encode())
+                names.append(json.dumps(name.as_py()))
                 parts.append(encode(text.as_py() or "").astype("<u2").tobytes())
                 size += len(parts[-1]) // 2 + 1
                 if size >= FILE_IDS:
-                    yield record("names", names, b"\n")
-                    yield record("tokens", parts, mark)
-                    names, parts, size = [], [], 0
+                    yield files(f"{task}-{number}", names, parts, mark)
+                    number, names, parts, size = number + 1, [], [], 0
         if parts:
-            yield record("names", names, b"\n")
-            yield record("tokens", parts, mark)
+            yield files(f"{task}-{number}", names, parts, mark)
 
-    rows = docs.select(F.col(doc_id).cast("string").alias("name"), F.col(text).alias("text")).mapInArrow(work, "value binary, kind string")
+    rows = docs.select(F.col(doc_id).cast("string").alias("name"), F.col(text).alias("text")).mapInArrow(work, "value binary, kind string, file string")
     # Each record becomes a file. The text writer ends it with the separator, as each document inside it.
-    writer = rows.select(F.col("value").cast("string"), "kind").write.partitionBy("kind")
+    writer = rows.select(F.col("value").cast("string"), "kind", "file").write.partitionBy("kind", "file")
     end = SEPARATOR.to_bytes(2, "little").decode("iso-8859-1")
-    writer.options(lineSep=end, encoding="iso-8859-1", compression="gzip", maxRecordsPerFile=1).text(path)
+    writer.options(lineSep=end, encoding="iso-8859-1", compression="gzip").text(path)
 
 
 def find_documents(files: DataFrame, separator: int = SEPARATOR) -> DataFrame:
@@ -97,18 +97,22 @@ def find_documents(files: DataFrame, separator: int = SEPARATOR) -> DataFrame:
 def count_tokens(docs: DataFrame, path: str, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write all texts to token files at ``path`` and count each document's tokens from the files alone.
 
-    Returns a row for each row: ``doc_id, n_tokens, file, position, start``, where ``file`` is the number of the
-    file. Empty and NULL texts have no tokens. Repeated rows are separate documents.
+    Returns a row for each row: ``doc_id, n_tokens, file, position, start``, where ``file`` is the name of the
+    file. Empty and NULL texts have no tokens. Repeated rows are separate documents. Fails if a token file
+    has not as many documents as it has names.
     """
     write_token_files(docs, path, ranks, doc_id, text)
-    number = F.concat_ws("-", *(F.regexp_extract("_metadata.file_name", FILE_NUMBER, i) for i in (1, 2)))
     files = docs.sparkSession.read.text(path, wholetext=True)
     if "kind" not in files.columns:  # no documents, no files
-        files = files.withColumn("kind", F.lit(""))
-    files = files.select(number.alias("file"), F.col("value").cast("binary").alias("content"), "kind")
+        files = files.withColumns({"kind": F.lit(""), "file": F.lit("")})
+    files = files.select("file", F.col("value").cast("binary").alias("content"), "kind")
     # A file of names ends with the separator's two bytes like any other.
     names = F.split(F.expr("substring(content, 1, length(content) - 2)").cast("string"), "\n")
     names = files.where("kind = 'names'").select("file", F.posexplode(names).alias("position", "name"))
-    found = find_documents(files.where("kind = 'tokens'")).join(names, ["file", "position"])
+    found = find_documents(files.where("kind = 'tokens'")).join(names, ["file", "position"], "full")
     kind = docs.schema[doc_id].dataType.simpleString()
-    return found.select(F.expr(f"try_cast(name AS {kind})").alias("doc_id"), "n_tokens", "file", "position", "start")
+    name = F.get_json_object(F.concat(F.lit('{"id":'), "name", F.lit("}")), "$.id")
+    unpaired = F.raise_error(F.concat(F.lit("names and documents differ in token file "), "file"))
+    paired = F.when(F.col("name").isNull() | F.col("n_tokens").isNull(), unpaired.cast("long")).otherwise(F.col("n_tokens"))
+    found = found.select(name.alias("id"), paired.alias("n_tokens"), "file", "position", "start")
+    return found.select(F.expr(f"try_cast(id AS {kind})").alias("doc_id"), "n_tokens", "file", "position", "start")
