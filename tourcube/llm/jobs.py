@@ -28,10 +28,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, by kind, with a digest of the places."""
+    """Where each document holds secrets, by kind, with a digest of the places.
+
+    The table arrives twice: at first about half of it, dealt by hash, then all of it. The second scan reads
+    from the ledger what the first has found, and scans the texts that are new.
+    """
     docs = read_table(spark, folder, "documents")
     scratch = Scratch(spark, "secrets")
-    found = secrets.scan_secrets(docs, scratch, scratch.path("ledger"))
+    ledger = scratch.path("ledger")
+    secrets.scan_secrets(docs.where("xxhash64(doc_id) > 0"), Scratch(spark, "secrets-before"), ledger)
+    found = secrets.scan_secrets(docs, scratch, ledger)
     counts = [secrets.count_kind(F.col("spans"), i).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(secrets.RULES)]
     text = secrets.spans_text(F.col("spans"))
     return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))

@@ -7,14 +7,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm.running import with_running_start
 from tourcube.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARD_BLOCKS = 4096
+SHARD_BLOCKS, TASK_SHARDS = 4096, 256
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -120,9 +120,12 @@ class Mix:
                         order = permuted(slots[slots // n == turn] % n, n, (seed, row.source_no, turn))
                         yield pd.DataFrame({"source_no": row.source_no, "block": order, "pass_no": turn, "shard": row.shard})
 
-        draws = self.scratch.spark.range(shards).mapInPandas(draw, "source_no int, shard long, slots long")
+        spark = self.scratch.spark
+        draws = spark.range(shards).mapInPandas(draw, "source_no int, shard long, slots long")
         draws = with_running_start(draws, self.scratch, "draws", ["source_no"], ["shard"], "slots")
-        return draws.mapInPandas(place, "source_no int, block long, pass_no int, shard long")
+        # The draws are few and the blocks many, so Spark can't tell from the draws how many tasks it takes.
+        tasks = max(min(shards, spark.sparkContext.defaultParallelism), shards // TASK_SHARDS)
+        return draws.repartition(tasks, "shard", "source_no").mapInPandas(place, "source_no int, block long, pass_no int, shard long")
 
     def parts(self) -> DataFrame:
         """``row_id, pass_no, shard, first, length``: the words of each document that each taken block holds."""
@@ -155,6 +158,11 @@ def mixed_documents(docs: DataFrame, scratch: Scratch, doc_id: str = "doc_id", t
     parts = parts.join(mix.rows.select("row_id", "size"), "row_id")
     old = F.col(f"doc.`{text}`")
     words = F.regexp_extract_all(old, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    some = F.transform("parts", lambda p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["length"].cast("int")), ""))
-    new = F.when(F.col("taken") == F.col("size"), old).otherwise(F.array_join(some, "")).alias(text)
+
+    def taken_of(words: Column) -> Column:
+        return F.array_join(F.transform("parts", lambda p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["length"].cast("int")), "")), "")
+
+    # As an element of an array, the words are bound to a name: a text is split once, not once for each part.
+    some = F.element_at(F.transform(F.array(words), taken_of), 1)
+    new = F.when(F.col("taken") == F.col("size"), old).otherwise(some).alias(text)
     return docs.join(parts, "row_id").select(*(new if c == text else F.col(f"doc.`{c}`") for c in docs.schema["doc"].dataType.names))

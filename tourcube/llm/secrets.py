@@ -67,7 +67,8 @@ def read_ledger(versions: DataFrame, ledger: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("rules"), F.flatten(F.collect_list("spans")).alias("spans"))
+    # Two scans at once may both have found a text missing; what they found counts once.
+    return entries.groupBy("blob").agg(*(F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("rules", "spans")))
 
 
 def scan_secrets(versions: DataFrame, scratch: Scratch, ledger: str, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
