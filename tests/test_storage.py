@@ -29,7 +29,7 @@ def test_lake_replaces_whole_dataset(spark, small_folder):
     cleaned = cleaned_rows(spark, small_folder, ACCOMMODATIONS)
     path = new_run_dir(spark, "lake-test")
     assert write_year_partitioned(cleaned, path) == cleaned.count()
-    years = sorted(os.path.basename(d) for d in glob.glob(local(path) + "/year=*"))
+    years = sorted(os.path.basename(d) for d in glob.glob(local(path) + "/version-*/year=*"))
     assert "year=__HIVE_DEFAULT_PARTITION__" in years and "year=2018" in years
     only_2019 = cleaned.where("year = 2019")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -37,7 +37,8 @@ def test_lake_replaces_whole_dataset(spark, small_folder):
         write_year_partitioned(only_2019, path)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    assert [os.path.basename(d) for d in glob.glob(local(path) + "/year=*")] == ["year=2019"]
+    latest = sorted(glob.glob(local(path) + "/version-*"))[-1]
+    assert [os.path.basename(d) for d in glob.glob(latest + "/year=*")] == ["year=2019"]
     back = read_lake_dataset(spark, path)
     assert back.columns == cleaned.columns
     assert rows_of(back) == rows_of(only_2019)

@@ -79,7 +79,7 @@ def test_cleaning_stream_adds_to_a_lake_once(spark, small_folder):
     run = new_run_dir(spark, "stream-test")
     lake, checkpoint = f"{run}/lake", f"{run}/checkpoint"
     write_year_partitioned(clean_observations(spark.read.parquet(f"{source}/part-0")), lake)
-    lake_files = f"{lake.removeprefix('file:')}/year=2019/*.parquet"
+    lake_files = f"{lake.removeprefix('file:')}/version-*/year=2019/*.parquet"
     written_by_batch_job = set(glob.glob(lake_files))
     move_in(source, 1)
     start_cleaning_stream(read_extract_stream(spark, f"{source}/in", raw.schema), lake, checkpoint).awaitTermination()

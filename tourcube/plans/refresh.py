@@ -27,7 +27,7 @@ from tourcube.plans.cleaning import clean_extract
 from tourcube.plans.cubes import CUBES, CUBES_BY_NAME, MARTS, Cube, Mart
 from tourcube.plans.marts import build_mart
 from tourcube.plans.staging import publish_staging_view
-from tourcube.sources.extracts import ExtractSource, archive_extract, read_with_fallback
+from tourcube.sources.extracts import ExtractSource, archive_with_fallback, read_archived
 from tourcube.sources.lake import read_lake_dataset
 from tourcube.sources.warehouse import (
     MART_NAMESPACE,
@@ -65,6 +65,9 @@ class RefreshTargets:
     def raw_area(self, extract: str) -> str:
         return f"{self.lake_root}/raw/{extract}"
 
+    def delivery_area(self, extract: str) -> str:
+        return f"{self.lake_root}/deliveries/{extract}"
+
     def lake_dataset(self, extract: str) -> str:
         return f"{self.lake_root}/processed/{extract}"
 
@@ -92,8 +95,7 @@ def ingest(spark: SparkSession, sources: Sequence[ExtractSource], targets: Refre
     """Read each extract from its primary or backup and keep it unchanged in the raw area."""
     results = []
     for source in sources:
-        rows_df, used = read_with_fallback(spark, source)
-        rows = archive_extract(rows_df, targets.raw_area(source.name))
+        used, rows = archive_with_fallback(spark, source, targets.raw_area(source.name))
         log.info("extract %s read from its %s source: %d rows", source.name, used, rows)
         results.append(IngestResult(source.name, used, rows))
     return results
@@ -108,7 +110,7 @@ def _clean_step(spark, sources, targets):
     report = []
     for source in sources:
         cube = CUBES_BY_NAME[source.name]
-        raw = spark.read.parquet(targets.raw_area(cube.name))
+        raw = read_archived(spark, targets.raw_area(cube.name))
         report.append(("lake", cube.name, clean_extract(raw, cube, targets.lake_dataset(cube.name), rules_for(raw.columns))))
     return report
 
@@ -207,11 +209,17 @@ def _parse_source(text: str) -> ExtractSource:
     return ExtractSource(name, primary, backup)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Refresh the tourism lake, raw tables, views and marts.")
+def refresh_parser(description: str) -> argparse.ArgumentParser:
+    """The options that name where extracts come from and where their data is stored."""
+    parser = argparse.ArgumentParser(description=description)
     parser.add_argument("--lake", required=True, help="lake root (raw area and processed datasets)")
     parser.add_argument("--warehouse", required=True, help="root of the catalog tables' storage")
     parser.add_argument("--source", action="append", type=_parse_source, required=True, help="NAME=PRIMARY,BACKUP")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = refresh_parser("Refresh the tourism lake, raw tables, views and marts.")
     parser.add_argument("--step", choices=STEPS, action="append", help="run only this step (repeatable)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tourcube-refresh").getOrCreate()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
@@ -19,15 +21,21 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getParent().toString() for marker in _matching(spark, f"{pattern}/_SUCCESS"))
 
 
-def move_partition_files(spark: SparkSession, staged: str, dataset: str) -> None:
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern``, by name, complete or not."""
+    return sorted(path.toString() for path in _matching(spark, pattern))
+
+
+def move_partition_files(spark: SparkSession, staged: str, dataset: str, folders: Mapping[str, str]) -> None:
     """Move the Parquet files of ``staged`` into the partitions of the same name in ``dataset``.
 
-    Both lie on one file system. File names are unique to the write that made them, so a move that was
-    stopped goes on with the files that are left.
+    ``folders`` names the folders of the partitions that exist. All lie on one file system. File names are
+    unique to the write that made them, so a move that was stopped goes on with the files that are left.
     """
     files, path = _file_system(spark, dataset), spark._jvm.org.apache.hadoop.fs.Path
     for file in _matching(spark, f"{staged}/*=*/*.parquet"):
-        partition = path(f"{dataset}/{file.getParent().getName()}")
+        name = file.getParent().getName()
+        partition = path(folders.get(name, f"{dataset}/{name}"))
         files.mkdirs(partition)
         if not files.rename(file, path(partition, file.getName())):
             raise OSError(f"could not move {file.toString()!r} to {partition.toString()!r}")

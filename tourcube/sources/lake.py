@@ -1,53 +1,60 @@
 """The Parquet lake: one dataset per extract, one directory per year.
 
-Writes replace a dataset as a whole (static overwrite, whatever the session
-default). Rows are shuffled by year first, and adaptive execution packs each year
+Writes replace a dataset as a whole by a new version; readers have the earlier one until it is complete.
+Rows are shuffled by year first, and adaptive execution packs each year
 into well-sized files, so the number of files follows the size of the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube.sources.versions import current_partitions, current_version, write_version
+
 
 class EmptyPrefixError(FileNotFoundError):
     """A lake prefix holds no Parquet file."""
 
 
-def write_year_partitioned(df: DataFrame, path: str, partition: str = "year", rebalance: bool = True) -> int:
-    """Replace the dataset at ``path`` with ``df``, one directory per ``partition`` value.
+def write_year_partitioned(df: DataFrame, path: str, partition: str = "year", kept: Mapping[str, str] | None = None) -> int:
+    """Replace the dataset at ``path`` with ``df``, one directory per ``partition`` value; returns the rows written.
 
-    NULL values go to the default (null) partition directory. Returns the rows
-    written, counted while writing. Without ``rebalance`` every input split writes
-    a file for each of its years: cheaper, but only for small data.
+    NULL values go to the default (null) partition directory. The partitions named in ``kept`` stay where they are.
     """
-    observation = Observation("lake_write")
-    packed = df.hint("rebalance", partition) if rebalance else df
-    (
-        packed.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-    return int(observation.get["rows"])
+    return write_version(df.hint("rebalance", partition), path, partition, kept)[1]
 
 
 def read_lake_dataset(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every ``*.parquet`` file under ``prefix``, with partition columns restored from directory names.
+    """Every row of the latest complete version under ``prefix``, with partition columns restored from directory names.
 
-    Fails with :class:`EmptyPrefixError` naming the prefix when it holds no
-    Parquet file, instead of returning no rows. The partition column ``year``
-    is put back in its cleaned position, before ``quarter``.
+    A prefix without versions is read as it is, all ``*.parquet`` files. Fails with :class:`EmptyPrefixError`
+    naming the prefix when it holds no Parquet file, or no version was written to its end, instead of returning
+    no rows. The partition column ``year`` is put back in its cleaned position, before ``quarter``.
     """
+    version = current_version(spark, prefix)
+    if version is None:
+        raise EmptyPrefixError(f"no complete version under {prefix!r}")
+    by_version: dict[str, list[str]] = {}
+    for folder in current_partitions(spark, version).values():
+        by_version.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+    reader = spark.read.option("pathGlobFilter", "*.parquet")
     try:
-        df = spark.read.option("pathGlobFilter", "*.parquet").parquet(prefix)
+        # A version alone is read by its folder, which lets Spark find its partitions.
+        parts = [reader.parquet(version)] if set(by_version) <= {version} else [
+            reader.option("basePath", base).parquet(*folders) for base, folders in sorted(by_version.items())
+        ]
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         raise EmptyPrefixError(f"no Parquet file under {prefix!r}") from err
+    if len(parts) > 1:  # a version of undated rows alone has a year without a type
+        parts = [part.withColumn("year", F.col("year").cast("int")) for part in parts]
+    df = reduce(DataFrame.unionByName, parts)
     return df.select(*cleaned_order(df.columns))
 
 

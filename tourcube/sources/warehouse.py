@@ -12,18 +12,22 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.sources.files import complete_folders
+from tourcube.sources.versions import kept_partitions, write_version
 
 RAW_NAMESPACE = "tourism_raw"
 STAGING_NAMESPACE = "tourism_staging"
 MART_NAMESPACE = "tourism_mart"
 
+#: The name Spark gives the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,41 +44,42 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
 
 
-def store_table(df: DataFrame, table: str, path: str, layout: Layout) -> int:
-    """Replace ``table`` entirely with ``df``, stored as a new version below ``path``; returns the rows stored.
+def store_table(df: DataFrame, table: str, path: str, layout: Layout, kept: Mapping[str, str] | None = None) -> int:
+    """Replace ``table`` with ``df``, stored as a new version below ``path``; returns the rows written.
 
     Readers have the earlier version until the new one is complete, also when a write stops midway. Earlier
-    versions stay in storage, as queries may still read them. The row count is observed on the write
+    versions stay in storage, as queries may still read them. Partitions named in ``kept`` belong to the
+    new version too, and stay in the folders that hold them. The row count is observed on the write
     itself, after the shuffle, so tasks that run again before it count nothing twice.
     """
-    version = f"{path}/version-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
-    observation = Observation(f"store_{table}")
-    (
-        df.hint("rebalance", layout.partition_field)
-        .sortWithinPartitions(layout.partition_field, *layout.cluster_fields)
-        .observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.partitionBy(layout.partition_field)
-        .parquet(version)
-    )
+    packed = df.hint("rebalance", layout.partition_field).sortWithinPartitions(layout.partition_field, *layout.cluster_fields)
+    version, rows = write_version(packed, path, layout.partition_field, kept)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     _point_table(df.sparkSession, table, version, f"({columns}) USING parquet PARTITIONED BY (`{layout.partition_field}`)")
-    return int(observation.get["rows"])
+    return rows
 
 
-def _point_table(spark: SparkSession, table: str, location: str, definition: str = "USING parquet") -> None:
-    """Make ``table`` the data at ``location``; its partitions are known before it takes the name."""
+def _point_table(spark: SparkSession, table: str, version: str, definition: str = "USING parquet") -> None:
+    """Make ``table`` the data of a version; its partitions are known before it takes the name."""
     namespace, name = table.replace("`", "").split(".")
     qualified, incoming = f"`{namespace}`.`{name}`", f"`{namespace}`.`{name}_{uuid.uuid4().hex[:12]}`"
     replaces = spark.catalog.tableExists(qualified)
     if replaces and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
         raise RuntimeError(f"{qualified} exists and is not a table over files at a path of its own")
-    spark.sql(f"CREATE TABLE {incoming} {definition} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {incoming} {definition} LOCATION '{version}'")
     spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
+    if kept := kept_partitions(spark, version):
+        spark.sql(f"ALTER TABLE {incoming} ADD {' '.join(map(_partition_clause, kept.items()))}")
     if replaces:
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"ALTER TABLE {incoming} RENAME TO {qualified}")
 
 
+def _partition_clause(partition: tuple[str, str]) -> str:
+    (column, _, value), folder = partition[0].partition("="), partition[1]
+    return f"PARTITION (`{column}` = {'NULL' if value == NO_VALUE else repr(value)}) LOCATION '{folder}'"
+
+
 def _location(spark: SparkSession, table: str) -> str:
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
     return re.sub("^file:/+", "/", described["data_type"]) if described else ""

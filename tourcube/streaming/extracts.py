@@ -10,7 +10,7 @@ from tourcube.operators.columns import DEFAULT_RULES, HeaderRules
 from tourcube.plans.cleaning import clean_observations
 from tourcube.sources.extracts import CSV_OPTIONS
 from tourcube.sources.files import complete_folders, move_partition_files
-from tourcube.sources.lake import write_year_partitioned
+from tourcube.sources.versions import current_partitions, current_version
 
 
 def read_extract_stream(
@@ -55,8 +55,9 @@ def start_cleaning_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         spark, staged = batch.sparkSession, f"{checkpoint}/cleaned/{batch_id}"
         if not complete_folders(spark, staged):
-            write_year_partitioned(batch, staged)
-        move_partition_files(spark, staged, lake_path)
+            batch.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(staged)
+        dataset = current_version(spark, lake_path) or lake_path
+        move_partition_files(spark, staged, dataset, current_partitions(spark, dataset))
 
     writer = clean_observations(raw_stream, rules).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
