@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tourist_accommodations", "tourist_age_sex", "tourist_revenue")
+TABLES = ("tourist_accommodations", "tourist_age_sex", "tourist_revenue", "territory_islands")
 
 
 def data_dir() -> str:

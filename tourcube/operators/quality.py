@@ -231,13 +231,15 @@ def latest_figures(
 ) -> DataFrame:
     """One raw row per cell: a revised one if the cell has any, else one of the others.
 
-    Where figures still conflict, the largest stays; rows that differ only in
+    Rows without a number only stay where the cell has no other, so an empty revision never replaces a
+    figure. Where figures still conflict, the largest stays; rows that differ only in
     other columns are ordered by their measure text and then by those columns in name order.
     Each task keeps one row per cell before the only shuffle. Select the
     columns needed beforehand, as all of ``raw`` are carried.
     """
     is_revised = F.coalesce(F.col(status) == revised_code, F.lit(False))
     others = sorted(set(raw.columns) - {*cell, measure})
-    best = F.max(F.struct(is_revised.alias("_revised"), lenient_long(measure).alias("_value"), measure, *others))
+    value = lenient_long(measure)
+    best = F.max(F.struct(value.isNotNull().alias("_told"), is_revised.alias("_revised"), value.alias("_value"), measure, *others))
     latest = raw.groupBy(*cell).agg(best.alias("_best"))
     return latest.select(*[c if c in cell else F.col("_best").getField(c).alias(c) for c in raw.columns])

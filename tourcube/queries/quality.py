@@ -222,7 +222,7 @@ LATEST_FIGURES_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY territorio_code, pais_residencia_code, tipo_alojamiento_code, medidas_code, time_period_code
-    ORDER BY coalesce(estado_observacion_code = 'R', false) DESC,
+    ORDER BY ({LENIENT_LONG_SQL.format(v='obs_value')}) IS NOT NULL DESC, coalesce(estado_observacion_code = 'R', false) DESC,
       {LENIENT_LONG_SQL.format(v='obs_value')} DESC NULLS LAST, obs_value DESC NULLS LAST,
       estado_observacion_code DESC NULLS LAST, medidas_en DESC NULLS LAST, pais_residencia_en DESC NULLS LAST,
       territorio_en DESC NULLS LAST, tipo_alojamiento_en DESC NULLS LAST) AS place

@@ -8,13 +8,12 @@ into well-sized files, so the number of files follows the size of the data.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.sources.versions import current_partitions, current_version, write_version
+from tourcube.sources.versions import current_version, read_version, write_version
 
 
 class EmptyPrefixError(FileNotFoundError):
@@ -39,22 +38,12 @@ def read_lake_dataset(spark: SparkSession, prefix: str) -> DataFrame:
     version = current_version(spark, prefix)
     if version is None:
         raise EmptyPrefixError(f"no complete version under {prefix!r}")
-    by_version: dict[str, list[str]] = {}
-    for folder in current_partitions(spark, version).values():
-        by_version.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
     try:
-        # A version alone is read by its folder, which lets Spark find its partitions.
-        parts = [reader.parquet(version)] if set(by_version) <= {version} else [
-            reader.option("basePath", base).parquet(*folders) for base, folders in sorted(by_version.items())
-        ]
+        df = read_version(spark, version, "year")
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         raise EmptyPrefixError(f"no Parquet file under {prefix!r}") from err
-    if len(parts) > 1:  # a version of undated rows alone has a year without a type
-        parts = [part.withColumn("year", F.col("year").cast("int")) for part in parts]
-    df = reduce(DataFrame.unionByName, parts)
     return df.select(*cleaned_order(df.columns))
 
 

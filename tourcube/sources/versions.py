@@ -7,8 +7,9 @@ bringing one quarter up to date then leaves the files of all other quarters as t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,17 @@ def current_partitions(spark: SparkSession, version: str) -> dict[str, str]:
     """All partition directories of a version, by name, with the folders that hold them."""
     own = {folder.rsplit("/", 1)[1]: folder for folder in folders_like(spark, f"{version}/*=*")}
     return kept_partitions(spark, version) | own
+
+
+def read_version(spark: SparkSession, version: str, partition: str, chosen: Collection[str] | None = None) -> DataFrame:
+    """The rows of a version, or of its ``chosen`` partition directories, with the integer column ``partition`` restored."""
+    by_version: dict[str, list[str]] = {}
+    for name, folder in current_partitions(spark, version).items():
+        if chosen is None or name in chosen:
+            by_version.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    if chosen is None and len(by_version) < 2 and not kept_partitions(spark, version):
+        return reader.parquet(version)
+    parts = [reader.option("basePath", base).parquet(*folders) for base, folders in sorted(by_version.items())]
+    # Where a version has only rows without a value, the column has no type of its own.
+    return reduce(DataFrame.unionByName, [part.withColumn(partition, F.col(partition).cast("int")) for part in parts])
