@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm.components import connected_components
 from tourcube.llm.scratch import Scratch
 
 HASHES_AT_ONCE = 100_000
+CROWD = 64
 
 
 def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
@@ -48,25 +50,50 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
     return rows.mapInPandas(work, "doc_id long, fingerprint long")
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links that join all distinct fingerprints within ``max_bits`` (an even number) of each other.
+def _ball(bits: int, radius: int) -> Column:
+    """All patterns of up to ``radius`` ones in ``bits`` bits; none for a negative radius."""
+    patterns = [sum(1 << bit for bit in ones) for size in range(radius + 1) for ones in combinations(range(bits), size)]
+    return F.array(*map(F.lit, patterns)).cast("array<long>")
+
+
+def _crowded_links(crowded: DataFrame, max_bits: int) -> DataFrame:
+    """Links between fingerprints that share a half with very many others.
 
-    Every fingerprint enters an index under each value of the small balls around its segments: the
-    fingerprint itself and the fingerprint with bits of a segment flipped, ``max_bits / 2`` in all.
-    Two fingerprints within ``max_bits`` then share a key. As a key carries the other segments too,
-    an entry holds few fingerprints (65 at most for 2 bits), however many near copies the table has.
-    The fingerprints of an entry are linked in a chain, after a check of their whole distance.
+    Each enters an index under all whole fingerprints within ``max_bits / 2`` bits of it, so that two within
+    ``max_bits`` share an entry. All of an entry are that near each other, and a chain through them is enough.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
     flips = "concat(array(key), transform(sequence(0, 63), bit -> key ^ shiftleft(1L, bit)))"
-    keys = distinct.select("fingerprint", F.col("fingerprint").alias("key"))
+    keys = crowded.select("fingerprint", F.col("fingerprint").alias("key"))
     for _ in range(max_bits // 2):
         keys = keys.select("fingerprint", F.explode(F.expr(flips)).alias("key"))
     if max_bits > 2:
         keys = keys.distinct()
-    pairs = keys.selectExpr("fingerprint", "lag(fingerprint) OVER (PARTITION BY key ORDER BY fingerprint) AS other")
-    return pairs.where(F.bit_count(F.expr("fingerprint ^ other")) <= max_bits).select("fingerprint", "other").distinct()
+    return keys.selectExpr("fingerprint", "lag(fingerprint) OVER (PARTITION BY key ORDER BY fingerprint) AS other").where("other IS NOT NULL")
+
+
+def fingerprint_links(distinct: DataFrame, scratch: Scratch, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Links that join all distinct fingerprints within ``max_bits`` (an even number) of each other.
+
+    Two tables hold every fingerprint, one under its upper 32 bits and one under its lower. Of two fingerprints
+    within ``max_bits``, either the upper halves differ in at most half as many bits, or the lower halves in fewer
+    than that. So each fingerprint looks up all values within these distances of its own halves, and what it
+    finds is compared in full. Halves shared by more than ``crowd`` fingerprints are not compared one by one:
+    those that meet there go to a finer index (see ``_crowded_links``).
+    """
+    if max_bits % 2:
+        raise ValueError("max_bits must be even")
+    upper = F.shiftrightunsigned("fingerprint", 32)
+    lower = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)).bitwiseOR(F.lit(1 << 32))  # one more bit tells the tables apart
+    table = distinct.select(F.explode(F.array(upper, lower)).alias("key"), F.col("fingerprint").alias("other"))
+    crowds = scratch.keep(table.groupBy("key").count().where(F.col("count") > crowd).select("key"), "crowds")
+    entries = table.join(crowds, "key", "left_anti").union(crowds.select("key", F.lit(None).cast("long")))
+    balls = ((upper, max_bits // 2), (lower, max_bits // 2 - 1))
+    near = F.concat(*(F.transform(_ball(32, radius), lambda flips: half.bitwiseXOR(flips)) for half, radius in balls))
+    met = distinct.select("fingerprint", F.explode(near).alias("key")).join(entries, "key")
+    bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
+    met = met.where(F.col("other").isNull() | bits.between(1, max_bits)).select("fingerprint", "other").distinct()
+    met = scratch.keep(met, "met")
+    return met.where("other IS NOT NULL").union(_crowded_links(met.where("other IS NULL"), max_bits))
 
 
 def near_duplicate_groups(
@@ -81,7 +108,7 @@ def near_duplicate_groups(
     """
     rows = scratch.keep(fingerprints(docs, doc_id, text, words), "fingerprints")
     distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    members = connected_components(fingerprint_links(distinct, max_bits), scratch)
+    members = connected_components(fingerprint_links(distinct, scratch, max_bits), scratch)
     members = distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
