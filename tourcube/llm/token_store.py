@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -37,6 +38,7 @@ class WordEncoder:
     words, each with the space before it. This fails only between two white-space characters: texts that
     have some are encoded as a whole. Words are encoded in runs, each word ended by a vertical tab, whose
     id then tells where the word's ids end; so texts that hold this character are encoded whole as well.
+    So are texts that spell out a special token, which the tokenizer reads as that token.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,13 +46,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         sign = self.tokenizer.id_to_token(self.mark)
         if sum(sign in token for token in vocabulary) != 1:
             raise ValueError(f"{path!r} joins the vertical tab to other characters")
+        special = (re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.as_a_whole = "|".join([r"[\s\v\x{85}\p{Z}]{2}", r"\v", *special])
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -72,7 +75,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, r"[\s\v\x{85}\p{Z}]{2}|\v").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.as_a_whole).to_numpy(zero_copy_only=False)
         out = np.empty(len(texts), object)
         for places, encode in ((np.flatnonzero(~whole), self._by_words), (np.flatnonzero(whole), lambda t: self._whole(t.to_pylist()))):
             for place, ids in zip(places, encode(texts.take(pa.array(places))) if len(places) else ()):
