@@ -13,9 +13,9 @@ from tourcube.llm.components import connected_components
 from tourcube.llm.scratch import Scratch
 from tourcube.llm.vector_graph import VectorGraph
 
-SHARDS, SHARD_ROWS, QUERY_ROWS = 4, 500_000, 20_000
+SHARDS, SHARD_BYTES, QUERY_BYTES, COMPARED = 4, 1 << 28, 1 << 26, 1 << 25
 BEAM, AT_ONCE, AUDITED, RECALL = 32, 512, 1000, 0.99
-GRAPH = "dims int, shard int, ids binary, copies binary, vectors binary, sizes array<long>, links binary"
+GRAPH = "dims int, shard int, beam int, ids binary, copies binary, vectors binary, sizes array<long>, links binary"
 
 
 def encoded(rows: DataFrame) -> DataFrame:
@@ -39,13 +39,51 @@ def _matrix(parts: list[bytes] | pd.Series, dims: int) -> np.ndarray:
     return np.frombuffer(b"".join(parts), np.float64).reshape(-1, dims)
 
 
-def build_graph(shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("order")
-    dims, vectors = int(shard["dims"].iloc[0]), b"".join(shard["unit"])
-    levels = VectorGraph(_matrix([vectors], dims).astype(np.float32)).levels
-    links = b"".join(level.astype(np.int32).tobytes() for level in levels)
-    row = (dims, shard["shard"].iloc[0], shard["vec_id"].to_numpy().tobytes(), shard["copies"].to_numpy().tobytes(), vectors, [len(x) for x in levels], links)
-    return pd.DataFrame([row], columns=["dims", "shard", "ids", "copies", "vectors", "sizes", "links"])
+def _all_near(queries: np.ndarray, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and row with a cosine of ``least`` or more, by comparing all, some queries at a time."""
+    step = max(1, COMPARED // len(rows))
+    found = [np.nonzero(queries[at : at + step] @ rows.T >= least) for at in range(0, len(queries), step)]
+    return np.concatenate([of + n * step for n, (of, _) in enumerate(found)]), np.concatenate([row for _, row in found])
+
+
+def audited_beam(graph: VectorGraph, least: float) -> int:
+    """The beam with which searches find 99 % of the rows at a cosine of ``least`` or a little more.
+
+    Asked are up to 1,000 rows of the graph, each turned away at random until it is just near enough to where it
+    was: the hardest pairs to find, and there are always enough of them. A row never counts as its own partner.
+    """
+    rows = graph.vectors[:-1]
+    picked = rows[np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)]
+    side = np.random.default_rng(len(rows)).normal(size=picked.shape).astype(np.float32)
+    side -= (side * picked).sum(1, keepdims=True) * picked
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-6)
+    cosine = min(1.0, least + 0.005)
+    turned = (cosine * picked + np.sqrt(1 - cosine**2) * side).astype(np.float32)
+    true, beam = np.bincount(_all_near(turned, rows, least)[0], minlength=len(turned)), BEAM
+    while beam * 4 < len(rows):
+        found = np.concatenate([(graph.search(part, beam)[1] >= least).sum(1) for part in np.array_split(turned, -(-len(turned) // AT_ONCE))])
+        fits = true < beam  # the others look again with a wider beam in any case
+        if np.minimum(found, true)[fits].sum() >= RECALL * true[fits].sum():
+            break
+        beam *= 2
+    return beam
+
+
+def build_graph(least: float):
+    """Links the vectors of a shard to a graph and finds the beam that searches in it need."""
+
+    def work(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("order")
+        dims, vectors = int(shard["dims"].iloc[0]), b"".join(shard["unit"])
+        graph = VectorGraph(_matrix([vectors], dims).astype(np.float32))
+        links = b"".join(level.astype(np.int32).tobytes() for level in graph.levels)
+        row = (
+            dims, shard["shard"].iloc[0], audited_beam(graph, least), shard["vec_id"].to_numpy().tobytes(), shard["copies"].to_numpy().tobytes(), vectors,
+            [len(x) for x in graph.levels], links,
+        )
+        return pd.DataFrame([row], columns=["dims", "shard", "beam", "ids", "copies", "vectors", "sizes", "links"])
+
+    return work
 
 
 def _levels(sizes: np.ndarray, links: bytes) -> list[np.ndarray]:
@@ -53,26 +91,17 @@ def _levels(sizes: np.ndarray, links: bytes) -> list[np.ndarray]:
     return np.split(flat, np.cumsum(sizes)[:-1])
 
 
-def find_near(graph: VectorGraph, exact: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def find_near(graph: VectorGraph, exact: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of query and row with a cosine of ``least`` or more, checked in double precision.
 
-    A query whose whole beam is that near looks again with a beam twice as wide, and at last at every
-    row. The beam that all queries start with widens until an audit of up to 1,000 of them against
-    every row finds 99 % of their pairs.
+    A query whose whole beam is that near looks again with a beam twice as wide, and at last at every row.
     """
-    nearly, rough, beam = least - 1e-5, queries.astype(np.float32), BEAM
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = (rough[audited] @ graph.vectors[:-1].T >= nearly).sum(1)
-    while beam * 4 < len(exact) and true.any():
-        found = np.concatenate([(graph.search(rough[part], beam)[1] >= nearly).sum(1) for part in np.array_split(audited, -(-len(audited) // AT_ONCE))])
-        if np.minimum(found, true)[true < beam].sum() >= RECALL * true[true < beam].sum():
-            break
-        beam *= 2
+    nearly, rough = least - 1e-5, queries.astype(np.float32)
     for start in range(0, len(queries), AT_ONCE):
         todo, width = np.arange(start, min(start + AT_ONCE, len(queries))), beam
         while len(todo):
             if width * 4 >= len(exact):
-                of, row = np.nonzero(rough[todo] @ graph.vectors[:-1].T >= nearly)
+                of, row = _all_near(rough[todo], graph.vectors[:-1], nearly)
                 again = np.zeros(len(todo), bool)
             else:
                 rows, sims = graph.search(rough[todo], width)
@@ -105,7 +134,7 @@ def search_shard(least: float):
                 node = up
             return node
 
-        for q, r in find_near(index, exact, _matrix(queries["unit"], dims), least):
+        for q, r in find_near(index, exact, _matrix(queries["unit"], dims), least, int(graph["beam"])):
             other = own[q] != ids[r]
             q, r = q[other], r[other]
             np.add.at(links, q, copies[r])
@@ -126,15 +155,15 @@ def near_duplicate_vectors(vectors: DataFrame, scratch: Scratch, vec_id: str = "
     graphs once, with their number. Rows that share an id count as separate vectors of that id.
 
     The distinct vectors are dealt at random to shards, each with a graph of its own; all vectors query
-    all shards, in blocks. Shards grow with the table until they hold 500,000 vectors, then their number does.
+    all shards, in blocks. Shards grow with the table until their vectors take 256 MB, then their number does.
     """
     rows = scratch.keep(encoded(vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("embedding"))), "units")
     classes = rows.where("unit IS NOT NULL").groupBy("unit", "dims").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = scratch.keep(classes.where("vec_id IS NOT NULL").withColumn("order", F.xxhash64("unit")), "classes")
-    count = classes.count()
-    shards, blocks = max(SHARDS, -(-count // SHARD_ROWS)), max(1, -(-count // QUERY_ROWS))
+    size = classes.agg(F.sum(F.col("dims").cast("long") * 8)).first()[0] or 0
+    shards, blocks = max(SHARDS, -(-size // SHARD_BYTES)), max(1, -(-size // QUERY_BYTES))
     dealt = classes.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
-    graphs = scratch.keep(dealt.groupBy("dims", "shard").applyInPandas(build_graph, GRAPH), "graphs")
+    graphs = scratch.keep(dealt.groupBy("dims", "shard").applyInPandas(build_graph(least), GRAPH), "graphs")
     block = F.pmod(F.shiftright("order", 20), F.lit(blocks)).cast("int").alias("block")
     queries = classes.select("dims", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block, "vec_id", "unit")
     targets = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
