@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tourcube.llm.scratch import Scratch
 
-#: Templates and notices are often on only a few percent of a site's pages, ordinary lines on far fewer than one in a thousand.
-RATIO = 0.001
+#: Templates and notices are often on only a few percent of a site's pages, ordinary lines on far fewer.
+RATIO = 0.004
+#: With fewer pages than this, a line is a coincidence. Sites of more than ``MIN_PAGES / RATIO`` pages are judged by the ratio alone.
+MIN_PAGES = 3
 
 
 def _line_keys(lines: Column) -> Column:
@@ -16,7 +18,7 @@ def _line_keys(lines: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5
+    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """Per site, the hashes of the lines found on more than ``ratio`` of its pages.
 
@@ -36,7 +38,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = 5
+    pages: DataFrame, scratch: Scratch, site: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """Drop every site's boilerplate lines from its pages; adds ``dropped_lines``, their number.
 
