@@ -13,6 +13,8 @@ from tourcube.llm import fuse_filter
 from tourcube.llm.scratch import Scratch
 
 BUCKET_DIGESTS = 200_000
+#: Bits of the filter over the ids whose texts are compared: 16 MB at most, however many ids there are.
+ID_BITS = 1 << 27
 FILTER = "bucket long, seed int, segment long, segments long, slots binary"
 
 
@@ -57,10 +59,20 @@ class Snapshot:
         return self._keyed(groups).groupBy("bucket").cogroup(self.filters.groupBy("bucket")).applyInPandas(look, "digest binary")
 
 
-def check_bytes(delivered: DataFrame, pairs: DataFrame, doc_id: str, norm: F.Column) -> None:
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among ``ids``, and a few others, found without a shuffle of the rows."""
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bit, part = F.bitmap_bit_position(place), F.bitmap_bucket_number(place)
+    bits = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    octet = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), part == F.col("part")).where(F.getbit(octet, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
+def check_bytes(delivered: DataFrame, pairs: DataFrame, doc_id: str, text: str) -> None:
     """Compare the texts behind each pair of equal digests; fails if any two differ."""
     sides = pairs.selectExpr("digest AS pair_digest", "explode(array(new.best.doc_id, old.best.doc_id)) AS pair_id").distinct()
-    texts = delivered.select(F.col(doc_id).alias("id"), F.unhex(F.sha2(norm, 256)).alias("digest"), norm.alias("norm"))
+    texts = rows_with_ids(delivered.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), sides.select(F.col("pair_id").alias("id")))
+    texts = texts.select("id", normalised("text").alias("norm")).withColumn("digest", F.unhex(F.sha2("norm", 256)))
     # The pairs grow with the table, so both sides are shuffled at any size.
     both = texts.join(sides.hint("merge"), (F.col("digest") == F.col("pair_digest")) & F.col("id").eqNullSafe(F.col("pair_id")))
     differ = both.groupBy("digest").agg((F.min("norm") != F.max("norm")).alias("differ")).where("differ")
@@ -73,7 +85,7 @@ def _side(delivery: int, name: str) -> F.Column:
 
 
 def exact_duplicates(delivered: DataFrame, scratch: Scratch, doc_id: str = "doc_id", text: str = "text", delivery: str = "delivery") -> DataFrame:
-    """Find equal texts in a table of deliveries numbered from 0.
+    """Find equal texts in a table of deliveries numbered from 0; rows without a number came before all others.
 
     Texts are equal when they are the same without ASCII white space; NULL counts as empty. Each delivery is
     grouped by digest for itself. Its digests are then screened against the snapshots of the deliveries
@@ -85,7 +97,7 @@ def exact_duplicates(delivered: DataFrame, scratch: Scratch, doc_id: str = "doc_
     """
     norm = normalised(text)
     rows = delivered.select(
-        F.col(doc_id).alias("doc_id"), F.col(delivery).cast("int").alias("delivery"), F.unhex(F.sha2(norm, 256)).alias("digest"),
+        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(delivery).cast("int"), F.lit(-1)).alias("delivery"), F.unhex(F.sha2(norm, 256)).alias("digest"),
         F.length(F.coalesce(F.col(text), F.lit(""))).alias("length"),
     )
     rows = scratch.keep(rows, "digests")
@@ -99,7 +111,7 @@ def exact_duplicates(delivered: DataFrame, scratch: Scratch, doc_id: str = "doc_
             pairs = groups.join(passed, "digest", "left_semi").select("digest", _side(number, "new"))
             pairs = pairs.join(snapshot.groups.select("digest", _side(numbers[place], "old")), "digest")
             pairs = scratch.keep(pairs, f"pairs-{number}-{place}")
-            check_bytes(delivered, pairs, doc_id, norm)
+            check_bytes(delivered, pairs, doc_id, text)
             checked.append(pairs)
         snapshots.append(Snapshot(groups, scratch, f"snapshot-{number}"))
     if not snapshots:
