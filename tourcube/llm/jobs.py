@@ -81,7 +81,7 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that more than one in a thousand of their source's documents share."""
+    """Documents without the lines that more than four in a thousand of their source's documents share."""
     docs = line_dedup.drop_boilerplate_lines(read_table(spark, folder, "documents"), Scratch(spark, "lines"))
     return docs.select("doc_id", "text", "dropped_lines")
 
