@@ -16,6 +16,7 @@ from tourcube.plans.staging import publish_staging_view
 from tourcube.queries.tables import cleaned_rows, mart_rows
 from tourcube.plans.refresh import load_raw_table
 from tourcube.queries.warehouse import fresh_targets, store_mart_from
+from tourcube.sources.extracts import read_extract_csv, write_extract_csv
 from tourcube.sources.lake import EmptyPrefixError, read_lake_dataset, write_year_partitioned
 from tourcube.sources.warehouse import Layout, attach_table, ensure_namespace, read_catalog_table, store_table
 from tourcube.workdir import new_run_dir
@@ -136,3 +137,10 @@ def test_view_follows_reloaded_table(spark, small_folder):
 def test_missing_catalog_name_fails_naming_it(spark):
     with pytest.raises(AnalysisException, match="no_such_table"):
         read_catalog_table(spark, "tourism_raw.no_such_table")
+
+
+def test_extract_text_is_stored_compressed(spark, small_folder, tmp_path):
+    table = spark.read.parquet(f"{small_folder}/tourist_revenue.parquet")
+    write_extract_csv(table, str(tmp_path / "text"))
+    text = read_extract_csv(spark, str(tmp_path / "text"))
+    assert text.count() == table.count() and all(name.endswith(".csv.gz") for name in text.inputFiles())
