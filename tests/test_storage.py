@@ -16,6 +16,7 @@ from tourcube.plans.staging import publish_staging_view
 from tourcube.queries.tables import cleaned_rows, mart_rows
 from tourcube.plans.refresh import load_raw_table
 from tourcube.queries.warehouse import fresh_targets, store_mart_from
+from tourcube.sources import lake
 from tourcube.sources.extracts import read_extract_csv, write_extract_csv
 from tourcube.sources.lake import EmptyPrefixError, read_lake_dataset, write_year_partitioned
 from tourcube.sources.warehouse import Layout, attach_table, ensure_namespace, read_catalog_table, store_table
@@ -144,3 +145,10 @@ def test_extract_text_is_stored_compressed(spark, small_folder, tmp_path):
     write_extract_csv(table, str(tmp_path / "text"))
     text = read_extract_csv(spark, str(tmp_path / "text"))
     assert text.count() == table.count() and all(name.endswith(".csv.gz") for name in text.inputFiles())
+
+
+def test_lake_rows_are_not_shuffled(spark, small_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lake, "write_version", lambda df, *rest: plans.append(plan_text(df)) or ("", 0))
+    write_year_partitioned(cleaned_rows(spark, small_folder, ACCOMMODATIONS), "unused")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
