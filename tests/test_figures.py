@@ -92,3 +92,8 @@ def test_history_gives_back_every_delivery(spark):
     assert rows_of(spark.table(name)) == before and len(before) == 7
     with pytest.raises(ValueError, match="recorded already"):
         record_delivery(spark, raw, 1, name, path, ["territorio_code"])
+
+
+def test_forecast_reads_the_extract_once(spark, odd_folder):
+    """The forecast looks at the figures several times, but they are stored when they are summed."""
+    assert not [f for f in figures.country_forecast(spark, odd_folder).inputFiles() if "tourist_accommodations" in f]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tourcube.functions import (
     accommodation_category,
@@ -107,3 +108,20 @@ def test_no_python_evaluation(spark):
     df = spark.createDataFrame([("2019-Q1", "12.7")], "time_period_code string, obs_value string")
     plan = df.select(period_date(), lenient_long(), accommodation_label("obs_value", "obs_value"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+def test_figures_and_dates_are_matched_once(spark):
+    """One pattern each, as both are read on every row; the rest is plain cutting."""
+    texts = spark.range(1).select(F.col("id").cast("string").alias("t"))
+    for column in (lenient_long("t"), period_date("t")):
+        plan = texts.select(column.alias("c"))._jdf.queryExecution().analyzed().toString().lower()
+        assert plan.count("rlike") == 1 and "regexp_extract" not in plan and "split(" not in plan
+
+
+def test_odd_figures_and_dates(spark):
+    figures = {" -.5 ": 0, "+": None, "-": None, ".": 0, "-.": 0, "+7.": 7, " 007.9 ": 7, "-12.7": -12, "1.2.3": None, "9223372036854775808": None, "-9223372036854775808": -(2**63), "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in figures], "t string").select("t", lenient_long("t")).collect()
+    assert dict(map(tuple, rows)) == figures
+    dates = {"2020-Q2": "2020-04-01", "+02020-Q+03": "2020-07-01", "2020-Q1-Qx\n": "2020-01-01", "2020-Q1\n": None, "0-Q1": None, "-5-Q1": None, "10000-Q1": None, "2020-Q5": None, "2020-Q": None, " 2020-Q1": None, "2020": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in dates], "t string").select("t", period_date("t").cast("string")).collect()
+    assert dict(map(tuple, rows)) == dates
