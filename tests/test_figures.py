@@ -8,11 +8,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of
+from conftest import duck, plan_text, rows_of
 from tourcube.operators.estimates import fit_to_totals
 from tourcube.operators.figures import figure_outliers, seasonal_forecast, settled_figures
 from tourcube.operators.labels import code_dictionary
 from tourcube.operators.quality import latest_figures
+from tourcube.plans import history
 from tourcube.plans.history import figures_at, record_delivery
 from tourcube.queries import figures
 from tourcube.sources.warehouse import ensure_namespace
@@ -94,6 +95,15 @@ def test_history_gives_back_every_delivery(spark):
         record_delivery(spark, raw, 1, name, path, ["territorio_code"])
 
 
-def test_forecast_reads_the_extract_once(spark, odd_folder):
+def test_forecast_reads_the_extract_once(spark, small_folder):
     """The forecast looks at the figures several times, but they are stored when they are summed."""
-    assert not [f for f in figures.country_forecast(spark, odd_folder).inputFiles() if "tourist_accommodations" in f]
+    assert not [f for f in figures.country_forecast(spark, small_folder).inputFiles() if "tourist_accommodations" in f]
+
+
+def test_history_shuffles_each_cell_once(spark, small_folder, monkeypatch):
+    ensure_namespace(spark, "once")
+    path, raw, plans = new_run_dir(spark, "once"), spark.read.parquet(f"{small_folder}/tourist_accommodations.parquet"), []
+    record_delivery(spark, raw, 1, "`once`.`history`", path)
+    monkeypatch.setattr(history, "store_table", lambda df, *rest, **named: plans.append(plan_text(df)) or 0)
+    record_delivery(spark, raw, 2, "`once`.`history`", path)
+    assert plans[0].count("hashpartitioning(") == 1

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.operators.figures import settled_figures
+from tourcube.functions.measures import lenient_long
+from tourcube.operators.figures import STATUS, settled
 from tourcube.sources.versions import current_partitions, current_version, read_version
 from tourcube.sources.warehouse import NO_VALUE, Layout, store_table
 
@@ -28,15 +29,15 @@ def record_delivery(spark: SparkSession, raw: DataFrame, number: int, table: str
     open_rows, ended = f"{ENDED}={NO_VALUE}", f"{ENDED}={number - 1}"
     if later := [name for name in stored if name != open_rows and int(name.partition("=")[2]) >= number]:
         raise ValueError(f"deliveries after {number} are recorded already: {later}")
-    figures = settled_figures(raw, cell, measure, "new")
     none = F.lit(None).cast("struct<figure:bigint,first_delivery:int>")
-    rows = figures.withColumn("old", none)
+    rows = raw.select(*cell, STATUS, lenient_long(measure).alias("new"), none.alias("old")).where("new IS NOT NULL")
     if chosen := {open_rows, ended} & set(stored):
         # What this delivery ended or began when it was recorded before is taken back first.
         valid = read_version(spark, version, ENDED, chosen).where(F.col("first_delivery") < number)
-        valid = valid.select(*cell, F.lit(None).cast("long").alias("new"), F.struct(F.col(measure).alias("figure"), "first_delivery").alias("old"))
+        valid = valid.select(*cell, F.lit(None).cast("string").alias(STATUS), F.lit(None).cast("long").alias("new"), F.struct(F.col(measure).alias("figure"), "first_delivery").alias("old"))
         rows = rows.unionByName(valid)
-    cells = rows.groupBy(*cell).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    # The delivery's figures are settled in the same grouping that finds their history, so that cells are shuffled once.
+    cells = rows.groupBy(*cell).agg(settled(F.col("new")).alias("new"), F.max("old").alias("old"))
     same = F.coalesce(F.col("new") == F.col("old.figure"), F.lit(False))
 
     def row(figure, first, last):
@@ -46,7 +47,7 @@ def record_delivery(spark: SparkSession, raw: DataFrame, number: int, table: str
     begun = F.when(~same & F.col("new").isNotNull(), row(F.col("new"), F.lit(number), F.lit(None)))
     history = cells.select(*cell, F.explode(F.array_compact(F.array(kept, begun))).alias("row")).select(*cell, "row.*")
     others = {name: folder for name, folder in stored.items() if name not in (open_rows, ended)}
-    return store_table(history, table, path, Layout(ENDED, "delivery", tuple(cell)), others)
+    return store_table(history, table, path, Layout(ENDED, "delivery", tuple(cell)), others, gather=False)
 
 
 def figures_at(history: DataFrame, number: int) -> DataFrame:
