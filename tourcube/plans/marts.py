@@ -2,9 +2,9 @@
 
 Subtotal rows ('_T') and NULL codes on the listed dimensions and annual rows
 are dropped first, so nothing is counted twice. Labels are grouping keys, as
-the dashboards show them. The aggregation is a hash aggregate with a partial
-(map-side) step, so the shuffle carries at most one row per group and task,
-however skewed the origin countries are.
+the dashboards show them. Most cells have a single row, so rows are gathered by
+cell before they are summed; with all keys in play, a frequent origin country
+is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.operators.filters import exclude_annual, exclude_totals
+from tourcube.operators.grouping import gathered
 from tourcube.plans.cubes import Mart
 
 
@@ -29,6 +30,11 @@ def mart_detail(staged: DataFrame, mart: Mart) -> DataFrame:
     return kept.select(*mart.keys, F.col(mart.measure).alias(mart.total))
 
 
+def sum_cells(rows: DataFrame, mart: Mart) -> DataFrame:
+    """Rows with a mart's columns, those of equal keys added up."""
+    return gathered(rows.select(*mart.columns), mart.keys).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total))
+
+
 def build_mart(staged: DataFrame, mart: Mart) -> DataFrame:
     """One row per distinct combination of the mart's keys, with the sum of the measure."""
-    return mart_detail(staged, mart).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total))
+    return sum_cells(mart_detail(staged, mart), mart)
