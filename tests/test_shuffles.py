@@ -36,3 +36,7 @@ def stored_by(monkeypatch, module, job, *args):
 
 def test_accommodation_mart(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, refresh, warehouse.mart_by_accommodation, spark, small_folder)) == (1, 0)
+
+
+def test_mart_of_a_date_range(spark, small_folder, monkeypatch):
+    assert shuffles(stored_by(monkeypatch, refresh, warehouse.period_range_filter, spark, small_folder)) == (1, 0)
