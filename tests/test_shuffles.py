@@ -40,3 +40,7 @@ def test_accommodation_mart(spark, small_folder, monkeypatch):
 
 def test_mart_of_a_date_range(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, refresh, warehouse.period_range_filter, spark, small_folder)) == (1, 0)
+
+
+def test_cell_quantiles(spark, small_folder):
+    assert shuffles(sketches.approx_cell_quantiles(spark, small_folder)) == (2, 0)
