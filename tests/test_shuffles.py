@@ -44,3 +44,9 @@ def test_mart_of_a_date_range(spark, small_folder, monkeypatch):
 
 def test_cell_quantiles(spark, small_folder):
     assert shuffles(sketches.approx_cell_quantiles(spark, small_folder)) == (2, 0)
+
+
+def test_streamed_mart(spark, small_folder):
+    path = new_run_dir(spark, "stream-mart")
+    mart_rows(spark, small_folder, MART_BY_ACCOMMODATION).write.parquet(f"{path}/batch=0")
+    assert shuffles(read_streamed_mart(spark, path)) == (1, 0)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourcube.plans.cleaning import clean_observations
 from tourcube.plans.cubes import MART_BY_ACCOMMODATION, Mart
-from tourcube.plans.marts import build_mart
+from tourcube.plans.marts import build_mart, sum_cells
 from tourcube.plans.staging import stage
 from tourcube.sources.files import complete_folders
 
@@ -45,4 +44,4 @@ def read_streamed_mart(spark: SparkSession, mart_path: str, mart: Mart = MART_BY
     batches = complete_folders(spark, f"{mart_path}/batch=*")
     if not batches:
         raise FileNotFoundError(f"no complete batch under {mart_path!r}")
-    return spark.read.parquet(*batches).groupBy(*mart.keys).agg(F.sum(mart.total).alias(mart.total)).select(*mart.columns)
+    return sum_cells(spark.read.parquet(*batches), mart)
