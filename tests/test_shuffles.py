@@ -50,3 +50,7 @@ def test_streamed_mart(spark, small_folder):
     path = new_run_dir(spark, "stream-mart")
     mart_rows(spark, small_folder, MART_BY_ACCOMMODATION).write.parquet(f"{path}/batch=0")
     assert shuffles(read_streamed_mart(spark, path)) == (1, 0)
+
+
+def test_drilldown(spark, small_folder, monkeypatch):
+    assert shuffles(stored_by(monkeypatch, figures, figures.territory_drilldown, spark, small_folder)) == (3, 0)
