@@ -54,3 +54,7 @@ def test_streamed_mart(spark, small_folder):
 
 def test_drilldown(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, figures, figures.territory_drilldown, spark, small_folder)) == (3, 0)
+
+
+def test_peers(spark, small_folder, monkeypatch):
+    assert shuffles(stored_by(monkeypatch, figures, figures.peer_municipalities, spark, small_folder)) == (3, 0)
