@@ -58,3 +58,7 @@ def test_drilldown(spark, small_folder, monkeypatch):
 
 def test_peers(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, figures, figures.peer_municipalities, spark, small_folder)) == (3, 0)
+
+
+def test_outliers(spark, small_folder):
+    assert shuffles(figures.figure_outliers(spark, small_folder)) == (1, 0)
