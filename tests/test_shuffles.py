@@ -62,3 +62,14 @@ def test_peers(spark, small_folder, monkeypatch):
 
 def test_outliers(spark, small_folder):
     assert shuffles(figures.figure_outliers(spark, small_folder)) == (1, 0)
+
+
+def test_repeated_cells(spark, small_folder):
+    assert shuffles(quality.duplicate_cell_report(spark, small_folder)) == (1, 0)
+
+
+def test_null_and_empty_fields_tell_repeated_rows_apart(spark):
+    """The rows are made up for the test."""
+    rows = [("x", "1", *labels) for labels in [("a", None), (None, "a"), ("", None), (None, None), (None, None)]]
+    raw = spark.createDataFrame(rows, "place string, obs_value string, label_en string, label_es string")
+    assert [tuple(r) for r in quality.duplicate_cells(raw, ["place"]).collect()] == [("x", 5, 4, 1)]

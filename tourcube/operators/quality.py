@@ -2,7 +2,7 @@
 
 Statistical extracts store subtotals beside detail rows, deliver some rows
 twice, revise figures late and let label spellings drift. These reports
-make each of those visible. All are declarative aggregations that combine
+make each of those visible. All but the report of repeated cells combine
 rows on each task before they are shuffled, so a cell delivered any number
 of times costs the shuffle one row per task, never a hot partition.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourcube.functions.measures import lenient_long
@@ -89,13 +89,15 @@ def duplicate_cells(
 ) -> DataFrame:
     """Cells delivered on more than one row: rows, distinct rows and distinct measure texts.
 
-    A row is told from others by its SHA-256, so no long column reaches a shuffle.
-    Each level (row, figure, cell) is summed on each task before it is shuffled:
-    a cell delivered any number of times, alike or not, is never a hot partition.
+    A row is told from others of its cell by a 64-bit hash, so no long column reaches the shuffle.
+    Rows are shuffled and sorted once, by cell, and those of cells found once are dropped before
+    the others are counted by row, by figure and by cell. All rows of a cell meet in one task, which
+    spills them to disk if they are very many.
     """
-    # JSON leaves NULL fields out, which keeps them apart from empty texts.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("_digest")
-    per_row = raw.select(*cell, measure, digest).groupBy(*cell, measure, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
+    # The hash passes over NULL, so which columns are NULL is hashed too.
+    digest = F.xxhash64(*raw.columns, *(F.col(c).isNull() for c in raw.columns)).alias("_digest")
+    rows = raw.select(*cell, measure, digest).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*cell)))
+    per_row = rows.where("_rows > 1").groupBy(*cell, measure, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_value = per_row.groupBy(*cell, measure).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )
