@@ -6,9 +6,10 @@ import pytest
 
 from conftest import plan_text
 from tourcube.plans import refresh
-from tourcube.plans.cubes import MART_BY_ACCOMMODATION
+from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
 from tourcube.queries import figures, quality, sketches, warehouse
-from tourcube.queries.tables import mart_rows
+from tourcube.queries.tables import cleaned_rows, mart_rows
+from tourcube.sources import lake
 from tourcube.streaming.marts import read_streamed_mart
 from tourcube.workdir import new_run_dir
 
@@ -42,6 +43,13 @@ def test_mart_of_a_date_range(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, refresh, warehouse.period_range_filter, spark, small_folder)) == (1, 0)
 
 
+def test_lake_rows_are_not_sorted_by_year(spark, small_folder, monkeypatch):
+    limits = []
+    monkeypatch.setattr(lake, "write_version", lambda df, *rest: limits.append(spark.conf.get(lake.OPEN_FILES)) or ("", 0))
+    lake.write_year_partitioned(cleaned_rows(spark, small_folder, ACCOMMODATIONS), new_run_dir(spark, "lake"))
+    assert limits == [lake.MOST_OPEN] and spark.conf.get(lake.OPEN_FILES) == "0"
+
+
 def test_cell_quantiles(spark, small_folder):
     assert shuffles(sketches.approx_cell_quantiles(spark, small_folder)) == (2, 0)
 
