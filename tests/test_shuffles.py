@@ -10,6 +10,7 @@ from tourcube.plans.cubes import ACCOMMODATIONS, MART_BY_ACCOMMODATION
 from tourcube.queries import figures, quality, sketches, warehouse
 from tourcube.queries.tables import cleaned_rows, mart_rows
 from tourcube.sources import lake
+from tourcube.sources import warehouse as tables
 from tourcube.streaming.marts import read_streamed_mart
 from tourcube.workdir import new_run_dir
 
@@ -25,11 +26,11 @@ def shuffles(df) -> tuple[int, int]:
     return len(at), sum("Aggregate" in line for line in tree[at[-1] :])
 
 
-def stored_by(monkeypatch, module, job, *args):
+def stored_by(monkeypatch, module, job, *args, by="store_table"):
     def store(df, *rest, **named):
         raise Stored(df)
 
-    monkeypatch.setattr(module, "store_table", store)
+    monkeypatch.setattr(module, by, store)
     with pytest.raises(Stored) as found:
         job(*args)
     return found.value.args[0]
@@ -43,6 +44,10 @@ def test_mart_of_a_date_range(spark, small_folder, monkeypatch):
     assert shuffles(stored_by(monkeypatch, refresh, warehouse.period_range_filter, spark, small_folder)) == (1, 0)
 
 
+def test_stored_marts_are_shuffled_once(spark, small_folder, monkeypatch):
+    assert shuffles(stored_by(monkeypatch, tables, warehouse.mart_by_accommodation, spark, small_folder, by="write_version")) == (1, 0)
+
+
 def test_lake_rows_are_not_sorted_by_year(spark, small_folder, monkeypatch):
     limits = []
     monkeypatch.setattr(lake, "write_version", lambda df, *rest: limits.append(spark.conf.get(lake.OPEN_FILES)) or ("", 0))
