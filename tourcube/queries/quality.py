@@ -236,7 +236,7 @@ kept AS (SELECT * FROM ranked WHERE place = 1)
 def corrected_mart_by_accommodation(spark: SparkSession, folder: str, measure_code: str = "TURISTAS") -> DataFrame:
     """The accommodation mart counting each cell once: latest figures of the tourist measure only."""
     tourists = _latest_cleaned(spark, folder).where(F.col("medidas_code") == measure_code)
-    return build_mart(stage(tourists, ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION)
+    return build_mart(stage(tourists, ACCOMMODATIONS.staging), MART_BY_ACCOMMODATION, in_order=False)
 
 
 CORRECTED_MART_BY_ACCOMMODATION_SQL = MART_BY_ACCOMMODATION_SQL.replace(

@@ -32,7 +32,7 @@ def start_mart_stream(
     rows = stage(clean_observations(raw_stream), mart.cube.staging)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        build_mart(batch, mart).write.mode("overwrite").parquet(f"{mart_path}/batch={batch_id}")
+        build_mart(batch, mart, in_order=False).write.mode("overwrite").parquet(f"{mart_path}/batch={batch_id}")
 
     writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
