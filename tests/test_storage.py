@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -152,3 +153,20 @@ def test_lake_rows_are_not_shuffled(spark, small_folder, monkeypatch):
     monkeypatch.setattr(lake, "write_version", lambda df, *rest: plans.append(plan_text(df)) or ("", 0))
     write_year_partitioned(cleaned_rows(spark, small_folder, ACCOMMODATIONS), "unused")
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.length()))
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    targets, before = fresh_targets(spark), shuffle_files(spark)
+    ensure_namespace(spark, targets.raw_namespace)
+    rows = spark.range(1000).selectExpr("id", "date'2020-01-01' AS period_date")
+    assert store_table(rows, f"`{targets.raw_namespace}`.`rows`", targets.table_path(targets.raw_namespace, "rows"), Layout()) == 1000
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:  # Spark doesn't wait for their removal
+        time.sleep(0.1)
+    assert not left
