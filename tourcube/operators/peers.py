@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 BLOCK_ITEMS = 2_000
 
 
+def _totals(figures: DataFrame, item: str, features: Sequence[str], value: str) -> DataFrame:
+    """Rows ``item, feature, amount``; a combination of features is known by a 64-bit hash, as each item's goes to every block."""
+    # A NULL field is missing from the text, which tells it apart from every value.
+    feature = F.xxhash64(F.to_json(F.struct(*features))).alias("feature")
+    totals = figures.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item"), feature)
+    return totals.agg(F.sum(value).cast("double").alias("amount")).where("amount != 0")
+
+
 def _unit_rows(profiles: pd.DataFrame, features: pd.Index) -> np.ndarray:
     rows = np.zeros((len(profiles), len(features)))
     owner = np.repeat(np.arange(len(profiles)), profiles["amounts"].map(len))
@@ -30,9 +38,7 @@ def most_alike(figures: DataFrame, item: str, features: Sequence[str], value: st
     Every item is compared with all others, in blocks of about 2,000 by 2,000; of each block only an item's best
     ``most`` go on to the ranking.
     """
-    # A NULL field is missing from the text, which tells it apart from every value.
-    totals = figures.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item"), F.to_json(F.struct(*features)).alias("feature"))
-    totals = totals.agg(F.sum(value).cast("double").alias("amount")).where("amount != 0")
+    totals = _totals(figures, item, features, value)
     blocks = -(-totals.agg(F.count_distinct("item")).first()[0] // BLOCK_ITEMS)
     profiles = totals.groupBy("item").agg(F.collect_list(F.struct("feature", "amount")).alias("cells"))
     profiles = profiles.select("item", F.col("cells.feature").alias("features"), F.col("cells.amount").alias("amounts"))
